@@ -10,15 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkwell.functions.relationships import first_of_type
 from inkwell.operators import catalog as ops
 from inkwell.operators import normalize
 from inkwell.plans import inputs
 from inkwell.plans.current_records_sql import (
     CATALOG_CTES, CURRENT_CHAPTER, CURRENT_GROUP, CURRENT_MANGA, LANGUAGE_RANK, MANGA_INFO,
     PREFERRED_TITLES, first_rel, ts, with_ctes)
+from inkwell.plans.ingest_sql import INGEST_CHAPTERS_SQL, INGEST_GROUPS_SQL, INGEST_MANGA_SQL
 from inkwell.session import work_dir
 from inkwell.sources import sinks
 from inkwell.sources.entities import load
+from inkwell.sources.responses import unwrap_responses
 
 
 # ---------------------------------------------------------------- ingest
@@ -287,7 +290,6 @@ GROUP BY r.id"""
 def chapter_page_plan(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
     """Offsets of the paged chapter re-crawl: 0, 100, 200 ... below each item's total."""
     ch = load(spark, data_dir, "chapter")
-    from inkwell.functions.relationships import first_of_type
     totals = (ch.select("id", first_of_type(F.col("relationships"), "manga").alias("manga_id"))
                 .where(F.col("manga_id").isNotNull())
                 .groupBy("manga_id").agg(F.count_distinct("id").alias("total")))
@@ -302,3 +304,36 @@ WITH t AS (
   SELECT {first_rel('relationships', 'manga')} AS manga_id, count(DISTINCT id) AS total
   FROM chapter WHERE {first_rel('relationships', 'manga')} IS NOT NULL GROUP BY 1)
 SELECT manga_id, CAST(unnest(range(0, greatest(total, 1), 100)) AS BIGINT) AS "offset", total FROM t"""
+
+
+# ---------------------------------------------------------------- API responses
+
+def unwrap_group_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved group-lookup responses -> one group entity row per returned entity.
+
+    Rejected responses (bad JSON, errors, non-200) are written with their
+    status and reason; accepted entities are appended to the staging table.
+    """
+    entities, rejects = unwrap_responses(load(spark, data_dir, "group_responses"))
+    out = work_dir(spark, "group-responses")
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    entities.write.mode("append").parquet(f"{out}/staging")
+    return spark.read.parquet(f"{out}/staging")
+
+
+UNWRAP_GROUP_RESPONSES_SQL = f"""
+WITH ok AS (
+  SELECT response_id, requested_at, CAST(body AS JSON) AS j FROM group_responses
+  WHERE http_status = 200 AND json_valid(body) AND json_extract_string(body, '$.result') = 'ok'),
+ents AS (
+  SELECT response_id, requested_at, 0 AS position, j -> '$.data' AS e FROM ok
+  WHERE json_type(j -> '$.data') = 'OBJECT'
+  UNION ALL
+  SELECT response_id, requested_at, CAST(p - 1 AS INTEGER), j -> ('$.data[' || (p - 1) || ']')
+  FROM (SELECT *, unnest(range(1, CAST(json_array_length(j -> '$.data') AS BIGINT) + 1)) AS p FROM ok
+        WHERE json_type(j -> '$.data') = 'ARRAY'))
+SELECT response_id, CAST(position AS INTEGER) AS position, e ->> '$.id' AS group_id,
+       e ->> '$.attributes.name' AS name, CAST(e ->> '$.attributes.version' AS BIGINT) AS version,
+       {ts("e ->> '$.attributes.updatedAt'")} AS updated_at,
+       requested_at AT TIME ZONE 'UTC' AS requested_at
+FROM ents"""
