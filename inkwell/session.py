@@ -72,3 +72,25 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``inkwell`` importable in Python workers (``--py-files`` style).
+
+    Python-backed operators (pandas UDFs) call this once per session; it
+    zips the installed package and adds it with ``SparkContext.addPyFile``.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    import shutil
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    base = tempfile.mkdtemp(prefix="inkwell-pyfiles-")
+    archive = shutil.make_archive(os.path.join(base, "inkwell"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="inkwell")
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
