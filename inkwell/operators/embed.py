@@ -229,3 +229,39 @@ def pca_projection(vectors: DataFrame, col: str = "emb", dims: int = 2,
         ax = F.array(*[F.lit(float(a)) for a in axes[:, k]])
         out.append(V.dot(centred, ax).alias(name))
     return vectors.select(*out)
+
+
+WGRAM_SCHEMA = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("j", T.IntegerType()),
+                             T.StructField("v", T.DoubleType())])
+
+
+def weighted_gram(df: DataFrame, vec_col: str, weight_col: str | None, dim: int,
+                  invert_weight: bool = False) -> np.ndarray:
+    """``Σ_rows w · x xᵀ`` of a dense vector column (``w = 1`` without a weight
+    column, ``1/w`` with ``invert_weight``), summed per partition with numpy
+    and across partitions by a ``dim²``-row aggregate."""
+    src, wcol = vec_col, weight_col
+    cols = [src] + ([wcol] if wcol else [])
+
+    def part(it):
+        acc = np.zeros((dim, dim))
+        for pdf in it:
+            if len(pdf) == 0:
+                continue
+            x = np.vstack(pdf[src].to_numpy()).astype(float)
+            if wcol:
+                w = pdf[wcol].to_numpy().astype(float)
+                w = 1.0 / w if invert_weight else w
+                acc += (x * w[:, None]).T @ x
+            else:
+                acc += x.T @ x
+        yield pd.DataFrame([(i, j, float(acc[i, j])) for i in range(dim) for j in range(dim)
+                            if acc[i, j] != 0.0], columns=["i", "j", "v"])
+
+    ship_package(df.sparkSession)
+    agg = (df.select(*cols).mapInPandas(part, WGRAM_SCHEMA)
+             .groupBy("i", "j").agg(F.sum("v").alias("v")).toPandas())
+    out = np.zeros((dim, dim))
+    if len(agg):
+        out[agg["i"].to_numpy(), agg["j"].to_numpy()] = agg["v"].to_numpy()
+    return out

@@ -91,22 +91,24 @@ def prepare(vectors: DataFrame, id_col: str, vec_col: str, metric: str) -> DataF
     return df
 
 
-def block_topk(queries: DataFrame, corpus: DataFrame, k: int, metric: str = "cosine",
-               include_self: bool = True, group_cols: list[str] | None = None,
-               block_rows: int = 1024) -> DataFrame:
-    """Local top-k lists ``(qid, rid, distance)`` for every query among the
-    candidates of its own group(s).
-
-    ``queries`` has ``id, v`` (plus ``group_cols``); ``corpus`` the same.
-    The number of blocks of a group is ``ceil(size / block_rows)`` over the
-    larger side, so hot groups are spread over many tasks.
+def block_apply(queries: DataFrame, corpus: DataFrame, kernel, schema: T.StructType,
+                group_cols: list[str] | None = None, block_rows: int = 1024,
+                extra: list[str] | None = None) -> DataFrame:
+    """Run ``kernel(left_pdf, right_pdf)`` on every (query block, candidate
+    block) pair of every group.
+
+    ``queries`` has ``id, v`` (plus ``group_cols`` and ``extra`` columns);
+    ``corpus`` the same.  Inside the kernel the left frame has ``qid, qv``
+    and the right ``rid, rv`` (extra columns keep their names with ``q_`` /
+    ``r_`` prefixes).  A group is cut into ``ceil(size / block_rows)``
+    blocks over its larger side, so hot groups spread over many tasks.
     """
-    if metric not in METRICS:
-        raise ValueError(f"metric must be one of {METRICS}")
     g = list(group_cols or [])
-    id_type = queries.schema["id"].dataType
-    q = queries.select(*g, F.col("id").alias("qid"), F.col("v").alias("qv"))
-    c = corpus.select(*g, F.col("id").alias("rid"), F.col("v").alias("rv"))
+    ex = list(extra or [])
+    q = queries.select(*g, F.col("id").alias("qid"), F.col("v").alias("qv"),
+                       *[F.col(x).alias(f"q_{x}") for x in ex])
+    c = corpus.select(*g, F.col("id").alias("rid"), F.col("v").alias("rv"),
+                      *[F.col(x).alias(f"r_{x}") for x in ex])
     if g:
         nq = q.groupBy(*g).agg(F.count(F.lit(1)).alias("_nq"))
         nc = c.groupBy(*g).agg(F.count(F.lit(1)).alias("_nc"))
@@ -119,21 +121,32 @@ def block_topk(queries: DataFrame, corpus: DataFrame, k: int, metric: str = "cos
         nblocks = max(1, -(-n // block_rows))
         q = q.withColumn("_nb", F.lit(nblocks))
         c = c.withColumn("_nb", F.lit(nblocks))
-    q = q.select(*g, "qid", "qv", F.pmod(F.xxhash64("qid"), F.col("_nb")).cast("int").alias("_qb"),
-                 F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_cb"))
-    c = c.select(*g, "rid", "rv", F.pmod(F.xxhash64("rid"), F.col("_nb")).cast("int").alias("_cb"),
-                 F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_qb"))
-    q = q.select(*[F.col(x).alias(f"l_{x}") for x in g], "qid", "qv",
-                 F.col("_qb").alias("l_qb"), F.col("_cb").alias("l_cb"))
-    c = c.select(*[F.col(x).alias(f"r_{x}") for x in g], "rid", "rv",
-                 F.col("_qb").alias("r_qb"), F.col("_cb").alias("r_cb"))
+    qcols = ["qid", "qv"] + [f"q_{x}" for x in ex]
+    ccols = ["rid", "rv"] + [f"r_{x}" for x in ex]
+    q = q.select(*[F.col(x).alias(f"l_{x}") for x in g], *qcols,
+                 F.pmod(F.xxhash64("qid"), F.col("_nb")).cast("int").alias("l_qb"),
+                 F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("l_cb"))
+    c = c.select(*[F.col(x).alias(f"r_{x}") for x in g], *ccols,
+                 F.pmod(F.xxhash64("rid"), F.col("_nb")).cast("int").alias("r_cb"),
+                 F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("r_qb"))
     lkeys = [f"l_{x}" for x in g] + ["l_qb", "l_cb"]
     rkeys = [f"r_{x}" for x in g] + ["r_qb", "r_cb"]
+    ship_package(queries.sparkSession)
+    return q.groupBy(*lkeys).cogroup(c.groupBy(*rkeys)).applyInPandas(kernel, schema)
+
+
+def block_topk(queries: DataFrame, corpus: DataFrame, k: int, metric: str = "cosine",
+               include_self: bool = True, group_cols: list[str] | None = None,
+               block_rows: int = 1024) -> DataFrame:
+    """Local top-k lists ``(qid, rid, distance)`` for every query among the
+    candidates of its own group(s); see ``block_apply``."""
+    if metric not in METRICS:
+        raise ValueError(f"metric must be one of {METRICS}")
+    id_type = queries.schema["id"].dataType
     schema = T.StructType([T.StructField("qid", id_type), T.StructField("rid", id_type),
                            T.StructField("distance", T.DoubleType())])
-    ship_package(queries.sparkSession)
-    return (q.groupBy(*lkeys).cogroup(c.groupBy(*rkeys))
-             .applyInPandas(_kernel(k, metric, include_self, id_type), schema))
+    return block_apply(queries, corpus, _kernel(k, metric, include_self, id_type), schema,
+                       group_cols, block_rows)
 
 
 def merge_topk(partial: DataFrame, k: int) -> DataFrame:
