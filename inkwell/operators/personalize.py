@@ -174,10 +174,9 @@ def feed_snapshots(updates: DataFrame, n: int = 100, minutes: int = 5, lang: str
     wb = Window.partitionBy("bucket_start").orderBy(F.col("ts").desc(), F.col("manga_id"))
     local = (per.withColumn("_r", F.row_number().over(wb)).where(F.col("_r") <= n)
                 .drop("_r").withColumn("day", F.to_date("bucket_start")))
-    local = local.persist()
     # Closing lists: the top-n items (latest update each) of every day and month.
     day_items = _top_n(local.select("day", "manga_id", "ts"), ["day"], n)
-    day_items = day_items.withColumn("month", F.trunc("day", "month")).persist()
+    day_items = day_items.withColumn("month", F.trunc("day", "month"))
     month_items = _top_n(day_items.select("month", "manga_id", "ts"), ["month"], n)
     months = day_items.select("month").distinct()
     # A month starts from the closing lists of earlier months (months² · n rows) ...

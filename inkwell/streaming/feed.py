@@ -28,11 +28,18 @@ def start_feed_stream(updates: DataFrame, out_dir: str, checkpoint: str, n: int
         batch.unpersist()
         if first is None:
             return
-        everything = spark.read.schema(schemas.MANGA_UPDATES).parquet(f"{out_dir}/updates")
+        everything = (spark.read.parquet(f"{out_dir}/updates")
+                           .where(F.col("batch_id") <= batch_id)
+                           .select(*schemas.MANGA_UPDATES.fieldNames()))
         snaps = feed_snapshots(everything, n).withColumn("day", F.to_date("bucket_start"))
         revised = snaps.where(F.col("day") >= F.lit(first))
-        (revised.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("day").parquet(f"{out_dir}/snapshots"))
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = spark.conf.get(key)
+        spark.conf.set(key, "dynamic")
+        try:
+            revised.write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/snapshots")
+        finally:
+            spark.conf.set(key, before)
 
     writer = updates.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
