@@ -27,3 +27,12 @@ def latest_per_id(df: DataFrame, id_col: str = "id",
     return (df.groupBy(id_col)
               .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias("_r"))
               .select(id_col, "_r.*"))
+
+
+def first_delivery(df: DataFrame, key: str, arrival: str = "received_at") -> DataFrame:
+    """One row per ``key``: the earliest arrival (a redelivery arrives later);
+    a hash of the row breaks ties so the choice never depends on partitioning."""
+    cols = [c for c in df.columns if c != key]
+    order = F.struct(F.col(arrival).alias("a"), F.xxhash64(*cols).alias("h"))
+    return (df.groupBy(key).agg(F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("_r"))
+              .select(key, "_r.*"))

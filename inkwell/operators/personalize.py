@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from inkwell.functions import vectors as V
 from inkwell.functions.text import search_relevance
+from inkwell.operators.dedupe import first_delivery
 from inkwell.operators.catalog import tag_structs
 from inkwell.session import ship_package
 
@@ -20,7 +21,7 @@ def library_state(edits: DataFrame) -> DataFrame:
     after its last remove.  Redelivered edit ids count once.  One shuffle by
     (user, item): the windows share its partitioning and need no ordering.
     """
-    e = edits.dropDuplicates(["edit_id"]).withColumn("_k", F.struct("edited_at", "edit_id"))
+    e = first_delivery(edits, "edit_id").withColumn("_k", F.struct("edited_at", "edit_id"))
     pair = Window.partitionBy("user_id", "manga_id")
     e = (e.withColumn("_last", F.max_by("action", "_k").over(pair))
           .withColumn("_rm", F.max(F.when(F.col("action") == "remove", F.col("_k"))).over(pair)))
@@ -141,7 +142,7 @@ SNAPSHOT_SCHEMA = T.StructType([
 
 def counted_updates(updates: DataFrame, lang: str = "en") -> DataFrame:
     """Redeliveries removed, only updates translated to ``lang``."""
-    return (updates.dropDuplicates(["update_id"])
+    return (first_delivery(updates, "update_id")
                    .where(F.col("translated_language") == lang)
                    .select("manga_id", "updated_at"))
 

@@ -43,7 +43,9 @@ def histogram(values: DataFrame, bins: int, measure_cols: tuple[str, str] = ("me
     """Equal-width histogram per ``(measure, scale)`` from ``min`` to ``max``.
 
     Bin b (from 1) holds ``lower <= v < upper``; the last bin also holds the
-    maximum; when all values are equal they all fall in bin 1.  Every bin is
+    maximum; a value within 1e-9 bin widths below an edge counts as on it,
+    so edges hit exactly in exact arithmetic (such as ln 3 on a log scale
+    up to ln 9) land in the upper bin whatever the last bit of the log; when all values are equal they all fall in bin 1.  Every bin is
     listed, empty ones with count 0.  ``values`` has columns measure, scale,
     v (and optionally ``bins`` to vary the bin count per measure).
     """
@@ -55,7 +57,7 @@ def histogram(values: DataFrame, bins: int, measure_cols: tuple[str, str] = ("me
                                 F.first("bins").alias("bins"))
     width = (F.col("hi") - F.col("lo")) / F.col("bins")
     idx = F.when(F.col("hi") > F.col("lo"),
-                 F.least(F.floor((F.col(value) - F.col("lo")) / width) + 1, F.col("bins"))
+                 F.least(F.floor((F.col(value) - F.col("lo")) / width + 1e-9) + 1, F.col("bins"))
                  ).otherwise(F.lit(1)).cast("int")
     counts = (v.join(F.broadcast(lims.drop("bins")), keys)
                .withColumn("bin", idx)

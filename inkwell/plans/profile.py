@@ -56,7 +56,7 @@ lims AS (SELECT measure, scale, min(v) AS lo, max(v) AS hi, any_value(bins) AS b
          FROM vals WHERE v IS NOT NULL GROUP BY measure, scale),
 b AS (SELECT measure, scale, lo, hi, bins, unnest(range(1, bins + 1)) AS bin FROM lims),
 c AS (SELECT vals.measure, vals.scale,
-             CASE WHEN hi > lo THEN least(floor((v - lo) / ((hi - lo) / lims.bins)) + 1, lims.bins)
+             CASE WHEN hi > lo THEN least(floor((v - lo) / ((hi - lo) / lims.bins) + 1e-9) + 1, lims.bins)
                   ELSE 1 END AS bin, count(*) AS n
       FROM vals JOIN lims USING (measure, scale) WHERE v IS NOT NULL GROUP BY ALL)
 SELECT b.measure, b.scale, CAST(b.bin AS INTEGER) AS bin,
