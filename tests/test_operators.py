@@ -164,7 +164,8 @@ def test_library_state_rules(spark):
             (7, 11, "m1", "add", ts.format(4)), (8, 11, "m1", "remove", ts.format(9)),
             (8, 11, "m1", "remove", ts.format(9))]
     df = spark.createDataFrame(rows, "edit_id long, user_id long, manga_id string, action string, e string") \
-        .select("edit_id", "user_id", "manga_id", "action", F.to_timestamp("e").alias("edited_at"))
+        .select("edit_id", "user_id", "manga_id", "action", F.to_timestamp("e").alias("edited_at"),
+                F.to_timestamp("e").alias("received_at"))
     got = {(r.user_id, r.manga_id): r.added for r in personalize.library_state(df).collect()}
     assert list(got) == [(10, "m1")]
     assert got[(10, "m1")].second == 5
