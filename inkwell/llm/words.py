@@ -44,17 +44,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def word_hashes(texts: pa.Array, separators: bytes = WHITE_SPACE,
-                lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, and the offset of each text's first word.
+def cut(texts: pa.Array, separators: bytes = WHITE_SPACE, lower: bool = False,
+        edges: bytes = b"") -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts into words: the texts' bytes, each word's start and hash, and each text's first word.
 
-    ``texts`` is a string array; nulls count as empty.  Text ``i`` has the
-    words ``hashes[offsets[i]:offsets[i + 1]]``.  With ``lower``, A-Z are read
-    as a-z before anything else.
+    ``texts`` is a string array; nulls count as empty.  With ``lower``, A-Z are
+    read as a-z before anything else.  A word also ends between an ASCII letter
+    and a byte of ``edges``, which then belongs to a word itself.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
-        return np.empty(0, np.uint64), np.zeros(1, np.int64)
+        return np.empty(0, np.uint8), np.empty(0, int), np.empty(0, np.uint64), np.zeros(1, np.int64)
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
     bounds = bounds - bounds[0]
@@ -64,7 +64,10 @@ def word_hashes(texts: pa.Array, separators: bytes = WHITE_SPACE,
         codes[65:91] += 32
     for b in separators:
         codes[codes == b + 1] = 0
-    hashes, starts = [], []
+    kinds = np.zeros(256, np.int8)
+    kinds[[*range(65, 91), *range(97, 123)]] = 1
+    kinds[list(edges)] = -1
+    hashes, starts = [np.empty(0, np.uint64)], [np.empty(0, int)]
     at = 0
     while at < len(data):
         end = min(at + _CHUNK, len(data))
@@ -75,18 +78,28 @@ def word_hashes(texts: pa.Array, separators: bytes = WHITE_SPACE,
         inside = value != 0
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
+        if edges:
+            kind = kinds[data[at:end]]
+            begins[1:] |= kind[1:] * kind[:-1] < 0
         own = bounds[np.searchsorted(bounds, at):np.searchsorted(bounds, end)] - at
         begins[own] = inside[own]
         first = np.flatnonzero(begins)
         if len(first):
             power, inverse = _power_tables(end - at)
-            total = np.add.reduceat(value * power[:end - at], first)
-            hashes.append(mix(total * inverse[first]))
+            hashes.append(mix(np.add.reduceat(value * power[:end - at], first) * inverse[first]))
             starts.append(first + at)
         at = end
-    if not hashes:
-        return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds).astype(np.int64)
+    starts = np.concatenate(starts)
+    return data, starts, np.concatenate(hashes), np.searchsorted(starts, bounds).astype(np.int64)
+
+
+def word_hashes(texts: pa.Array, separators: bytes = WHITE_SPACE,
+                lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and the offset of each text's first word.
+
+    Text ``i`` has the words ``hashes[offsets[i]:offsets[i + 1]]``; see ``cut``.
+    """
+    return cut(texts, separators, lower)[2:]
 
 
 def shingles(hashes: np.ndarray, n: int) -> np.ndarray:
