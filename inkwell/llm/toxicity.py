@@ -4,7 +4,7 @@ Few toxic texts are ever marked, so the texts without a mark cannot pass for
 harmless ones.  Non-negative positive-unlabelled learning estimates the risk
 on harmless text as that on all text less the toxic share of it, which the class
 prior gives, and never lets the difference fall below zero.  The classifier is
-a sparse linear one over the words that a text holds.
+a sparse linear one over the words that a text holds and the stems they begin with.
 """
 
 from __future__ import annotations
@@ -19,83 +19,143 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.llm.tables import table
-from inkwell.llm.words import NOT_ALPHANUMERIC, pieces_of, word_hashes
+from inkwell.llm.words import NOT_ALPHANUMERIC, cut, mix, pieces_of
 
 # Examples that the training takes at most, whatever the input.
 MOST_TOXIC = 4096
-MOST_UNLABELLED = 12288
-BUCKETS = 1 << 20
-STEPS = 400
+MOST_UNLABELLED = 8192
+# Bytes of the word beginnings that count as features beside whole words.
+STEMS = (4, 5, 6)
+# A feature counts again when a text holds it this often.
+LEVELS = (1, 3, 9)
+STEPS = 200
+# Strength of the L1 penalty, before the number of toxic examples scales it.
+PENALTY = 1.2
+SECOND_PENALTY = 0.05
 
 
 @dataclass
 class Classifier:
-    """Weights of hashed words; a text scores the sigmoid of their sum and the bias."""
+    """Weights of hashed features at each level, by hash; a text scores the sigmoid of their sum and the bias."""
 
+    features: np.ndarray
     weights: np.ndarray
     bias: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        words, offsets = _features(texts)
-        at = np.flatnonzero(self.weights[words])
-        doc = np.searchsorted(offsets, at, side="right") - 1
-        present = np.unique(doc * BUCKETS + words[at])
-        total = np.bincount(present // BUCKETS, self.weights[present % BUCKETS], len(texts))
-        return 1 / (1 + np.exp(-(total + self.bias)))
-
-
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, offsets = word_hashes(texts, NOT_ALPHANUMERIC, lower=True)
-    return (hashes % np.uint64(BUCKETS)).astype(np.int64), offsets
-
-
-def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coarse = np.zeros(1 << 16, bool)
+        coarse[self.features >> 16] = True
+        found = []
+        for features, doc in _features(texts):
+            at = np.flatnonzero(coarse[features >> 16])
+            place = np.searchsorted(self.features, features[at])
+            same = np.append(self.features, 0)[place] == features[at]
+            found.append(doc[at[same]] * len(self.features) + place[same])
+        both, count = np.unique(np.concatenate(found), return_counts=True)
+        doc, place = np.divmod(both, max(1, len(self.features)))
+        total = self.bias + sum(np.bincount(doc, self.weights[place, k] * (count >= least), len(texts))
+                                for k, least in enumerate(LEVELS))
+        return 1 / (1 + np.exp(-total))
+
+
+def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashed features and the text of each: first all words, then their stems of each length."""
+    data, starts, hashes, offsets = cut(texts, NOT_ALPHANUMERIC, lower=True)
+    doc = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    yield (hashes >> np.uint64(32)).astype(np.uint32), doc
+    codes = np.arange(256, dtype=np.uint8)
+    codes[list(NOT_ALPHANUMERIC)] = 0
+    codes[65:91] = np.arange(97, 123)
+    ends = np.append(starts[1:], len(data))
+    stem = np.zeros(len(starts), np.uint64)
+    for k in range(max(STEMS)):
+        inside = starts + k < ends
+        inside[inside] = codes[data[starts[inside] + k]] > 0
+        starts, ends, doc = starts[inside], ends[inside], doc[inside]
+        stem = stem[inside] << np.uint64(8) | codes[data[starts + k]]
+        if k + 1 in STEMS:
+            yield (mix(stem + np.uint64((k + 1) << 56)) >> np.uint64(32)).astype(np.uint32), doc
+
+
+def feature_sets(texts: pa.Array) -> list[np.ndarray]:
+    """The distinct features of each text, each with the number of every level that it reaches."""
+    features, docs = (np.concatenate(x) for x in zip(*_features(texts)))
+    both, count = np.unique(docs.astype(np.uint64) << np.uint64(32) | features, return_counts=True)
+    doc = both >> np.uint64(32)
+    levels = [(doc[count >= least], (both[count >= least] & np.uint64(0xFFFFFFFF)) << np.uint64(8) | np.uint64(k))
+              for k, least in enumerate(LEVELS)]
+    doc, leveled = (np.concatenate(x) for x in zip(*levels))
+    order = np.argsort(doc, kind="stable")
+    bounds = np.searchsorted(doc[order], np.arange(len(texts) + 1))
+    return [leveled[order[a:b]] for a, b in zip(bounds[:-1], bounds[1:])]
+
+
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces_of(batches, "text"):
-        words, offsets = _features(batch.column("text"))
-        sets = [np.unique(words[a:b]).astype(np.int32).tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(sets, pa.binary())], ["toxic", "words"])
+        sets = [x.tobytes() for x in feature_sets(batch.column("text"))]
+        yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(sets, pa.binary())], ["toxic", "features"])
 
 
-def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> Classifier:
-    """Minimise the non-negative risk by proximal gradient steps with an L1 penalty.
-
-    Each example is the array of its distinct word buckets.
-    """
-    weights = np.zeros(BUCKETS, np.float64)
-    if not toxic or not unlabelled:
-        return Classifier(weights, math.log(max(prior, 1e-6) / max(1 - prior, 1e-6)))
-    share = [np.bincount(np.concatenate(x), minlength=BUCKETS) / len(x) for x in (toxic, unlabelled)]
-    # Words about as common in toxic texts as in all get no weight; leave them out.
-    spread = np.sqrt((share[1] + 1 / len(unlabelled)) * (1 / len(toxic) + 1 / len(unlabelled)))
-    chosen = np.flatnonzero((np.abs(share[0] - share[1]) > 2 * spread) & (share[0] * len(toxic) >= 3))
-    column = np.full(BUCKETS, -1)
-    column[chosen] = np.arange(len(chosen))
-    rows = []
-    for examples in (toxic, unlabelled):
-        words = column[np.concatenate(examples)]
-        row = np.repeat(np.arange(len(examples)), [len(x) for x in examples])
-        rows.append((row[words >= 0], words[words >= 0], len(examples)))
-    penalty = 0.6 * prior / math.sqrt(len(toxic))
-    w, bias = np.zeros(len(chosen)), math.log(prior / (1 - prior))
+def _descend(rows: list[tuple[np.ndarray, np.ndarray, int]], w: np.ndarray, bias: float, prior: float,
+             penalty: float) -> tuple[np.ndarray, float]:
+    """Accelerated proximal steps over (example, feature) pairs of toxic and unlabelled texts."""
     ahead, ahead_bias, momentum, rate = w, bias, 1.0, 0.5
+
+    def slope(part: tuple[np.ndarray, np.ndarray, int], values: np.ndarray) -> tuple[np.ndarray, float]:
+        return np.bincount(part[1], values[part[0]], len(w)) / part[2], values.mean()
+
     for _ in range(STEPS):
-        p, u = (1 / (1 + np.exp(-(np.bincount(r, ahead[c], n) + ahead_bias))) for r, c, n in rows)
-        slope = lambda part, values: (np.bincount(part[1], values[part[0]], len(w)) / part[2], values.mean())
+        p, u = (1 / (1 + np.exp(-(np.bincount(row, ahead[place], n) + ahead_bias))) for row, place, n in rows)
         # Logistic losses: toxic as toxic, toxic as harmless, all as harmless.
-        missed, (feared, feared_bias), (alarm, alarm_bias) = slope(rows[0], p - 1), slope(rows[0], p), slope(rows[1], u)
+        missed, feared, alarm = slope(rows[0], p - 1), slope(rows[0], p), slope(rows[1], u)
         harmless = -np.log1p(-u.clip(max=1 - 1e-12)).mean() + prior * np.log1p(-p.clip(max=1 - 1e-12)).mean()
         sign = 1 if harmless >= 0 else -1
-        step = prior * missed[0] + sign * (alarm - prior * feared)
-        step_bias = prior * missed[1] + sign * (alarm_bias - prior * feared_bias)
+        step, new_bias = (prior * missed[k] + sign * (alarm[k] - prior * feared[k]) for k in range(2))
         new = ahead - rate * step
         new = np.sign(new) * np.maximum(np.abs(new) - rate * penalty, 0)
-        new_bias = ahead_bias - rate * step_bias
+        new_bias = ahead_bias - rate * new_bias
         after = (1 + math.sqrt(1 + 4 * momentum * momentum)) / 2
         ahead = new + (momentum - 1) / after * (new - w)
         ahead_bias = new_bias + (momentum - 1) / after * (new_bias - bias)
         w, bias, momentum = new, new_bias, after
-    weights[chosen] = w
-    return Classifier(weights, float(bias))
+    return w, bias
+
+
+def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> Classifier:
+    """Minimise the non-negative risk by proximal gradient steps with an L1 penalty.
+
+    Each example is what ``feature_sets`` gives for a text.
+    """
+    if not toxic or not unlabelled:
+        return Classifier(np.empty(0, np.uint32), np.empty((0, len(LEVELS))), math.log(prior / (1 - prior)))
+    known, counts = np.unique(np.concatenate(toxic), return_counts=True)
+    known, counts = known[counts >= 3], counts[counts >= 3]
+    rows, shares = [], []
+    for examples in (toxic, unlabelled):
+        features = np.concatenate(examples)
+        row = np.repeat(np.arange(len(examples)), [len(x) for x in examples])
+        place = np.minimum(np.searchsorted(known, features), len(known) - 1)
+        same = known[place] == features if len(known) else np.zeros(len(features), bool)
+        rows.append((row[same], place[same], len(examples)))
+        shares.append(np.bincount(place[same], minlength=len(known)) / len(examples))
+    # Features about as common in toxic texts as in all get no weight; leave them out.
+    spread = np.sqrt((shares[1] + 1 / len(unlabelled)) * (1 / len(toxic) + 1 / len(unlabelled)))
+    telling = np.abs(shares[0] - shares[1]) > 3 * spread
+    column = np.cumsum(telling) - 1
+    rows = [(row[telling[place]], column[place[telling[place]]], n) for row, place, n in rows]
+    chosen = known[telling]
+    strength = PENALTY * prior / math.sqrt(len(toxic))
+    w, bias = _descend(rows, np.zeros(len(chosen)), math.log(prior / (1 - prior)), prior, strength)
+    # The penalty has picked the features; with less of it, their weights reach full size.
+    picked = w != 0
+    column = np.cumsum(picked) - 1
+    rows = [(row[picked[place]], column[place[picked[place]]], n) for row, place, n in rows]
+    w, bias = _descend(rows, w[picked], bias, prior, strength * SECOND_PENALTY)
+    chosen = chosen[picked]
+    features, row = np.unique((chosen >> np.uint64(8)).astype(np.uint32), return_inverse=True)
+    weights = np.zeros((len(features), len(LEVELS)))
+    weights[row, (chosen & np.uint64(0xFF)).astype(int)] = w
+    return Classifier(features, weights, float(bias))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Classifier:
@@ -112,8 +172,8 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier:
     examples = F.broadcast(marked.where("toxic = 1").where(share(MOST_TOXIC, toxic or 0)).select("doc_id"))
     sample = docs.select("doc_id", "text").join(examples, "doc_id", "left_semi").withColumn("toxic", F.lit(1)) \
         .unionByName(docs.select("doc_id", "text").where(share(MOST_UNLABELLED, size)).withColumn("toxic", F.lit(0)))
-    rows = sample.select("toxic", "text").mapInArrow(_word_sets, "toxic int, words binary").collect()
-    sets = [[np.frombuffer(r["words"], np.int32) for r in rows if r["toxic"] == k] for k in (1, 0)]
+    rows = sample.select("toxic", "text").mapInArrow(_examples, "toxic int, features binary").collect()
+    sets = [[np.frombuffer(r["features"], np.uint64) for r in rows if r["toxic"] == k] for k in (1, 0)]
     prior = (toxic or 0) / max(1, total)
     return fit(*sets, min(max(prior, 1e-4), 1 - 1e-4))
 
