@@ -11,12 +11,15 @@ Sequences that stay underfull meet those of other groups in a further round.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -27,7 +30,9 @@ from inkwell.llm.words import cut, pieces_of
 GROUP_PIECES = 20_000
 # A sequence this full takes no part in further rounds.
 FULL = 0.995
-MOST_CACHED = 1_500_000
+MOST_CACHED = 900_000
+# Bytes of text that a task encodes at a time.
+ENCODED_BYTES = 4 << 20
 # Between a letter and one of these every word-level vocabulary cuts anyway.
 _EDGES = b".,;:!?"
 
@@ -41,25 +46,53 @@ class _WordTokens:
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
+        # How the vocabulary writes the letters beyond ASCII, whose bytes it merges.
+        self.letters = {chr(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(c))[0][0]
+                        for c in range(0xC0, 0x130) if chr(c).isalpha()}
+        # Only if that holds for a few words are words looked up directly.
+        self.by_word = True
+        tests = ["the", "\u00c9t\u00e9", "stra\u00dfe", "ni\u00f1os", "\u010de\u0161tina"]
+        self.by_word = self.word_ids(tests) == [e.ids for e in self.tokenizer.encode_batch(tests, add_special_tokens=False)]
         self.forget()
 
     def forget(self) -> None:
-        self.hashes, self.places = np.empty(0, np.uint64), np.empty(0, np.int64)
-        self.starts, self.ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
+        self.hashes, self.places = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self.starts, self.ids = np.zeros(1, np.int32), np.empty(0, np.uint32)
+
+    def word_ids(self, words: list[str]) -> list[list[int]]:
+        """Token ids of each word.
+
+        A word of Latin letters is one unit to the vocabulary's splitting rule, so
+        its merges are looked up directly; all other words take the whole way.
+        """
+        out: list[list[int] | None] = [None] * len(words)
+        merge, letters = self.tokenizer.model.tokenize, self.letters
+        for i, word in enumerate(words if self.by_word else ()):
+            if word.isalpha():
+                if word.isascii():
+                    out[i] = [t.id for t in merge(word.lower())]
+                elif max(word) < "\u0130" and unicodedata.is_normalized("NFC", word):
+                    out[i] = [t.id for t in merge("".join([letters.get(c, c) for c in word.lower()]))]
+        rest = [i for i, ids in enumerate(out) if ids is None]
+        for i, encoded in zip(rest, self.tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)):
+            out[i] = encoded.ids
+        return out
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        starts = np.cumsum([len(self.ids), *map(len, encoded)])
-        places = np.concatenate([self.places, np.arange(len(words)) + len(self.starts) - 1])
+        encoded = self.word_ids(words)
+        starts = np.cumsum([len(self.ids), *map(len, encoded)], dtype=np.int32)
+        places = np.concatenate([self.places, np.arange(len(words), dtype=np.int32) + len(self.starts) - 1])
         self.starts = np.concatenate([self.starts[:-1], starts])
-        self.ids = np.concatenate([self.ids, np.array([i for ids in encoded for i in ids], np.uint32)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(starts[-1]) - len(self.ids))])
         hashes = np.concatenate([self.hashes, hashes])
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.places = hashes[order], places[order]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts, and where each text's ids begin."""
-        data, starts, hashes, offsets = cut(texts, edges=_EDGES)
+        # Special tokens are written as <|name|> and are the only words whose case matters.
+        special = pc.any(pc.match_substring(texts, "<|")).as_py()
+        data, starts, hashes, offsets = cut(texts, lower=not special, edges=_EDGES)
         coded = pa.array(hashes).dictionary_encode()
         distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
         if len(self.hashes) > MOST_CACHED:
@@ -81,7 +114,8 @@ class _WordTokens:
         place = self.places[at][which] if len(which) else at
         lengths = self.starts[place + 1] - self.starts[place]
         total = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.ids[np.arange(total[-1]) + np.repeat(self.starts[place] - total[:-1], lengths)]
+        shift = (self.starts[place] - total[:-1]).astype(np.int32)
+        ids = self.ids[np.arange(total[-1], dtype=np.int32) + np.repeat(shift, lengths)]
         return ids, total[offsets]
 
 
@@ -93,7 +127,7 @@ def _tokenize(definition: str, length: int, end_id: int):
         key = hash(definition)
         if key not in _loaded:
             _loaded[key] = _WordTokens(definition)
-        for batch in pieces_of(batches, "text"):
+        for batch in pieces_of(batches, "text", ENCODED_BYTES):
             ids, bounds = _loaded[key].encode(batch.column("text"))
             rows = []
             for doc, low, high in zip(batch.column("doc_id").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
