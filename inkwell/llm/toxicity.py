@@ -23,7 +23,7 @@ from inkwell.llm.words import NOT_ALPHANUMERIC, cut, mix, pieces_of
 
 # Examples that the training takes at most, whatever the input.
 MOST_TOXIC = 4096
-MOST_UNLABELLED = 8192
+MOST_UNLABELLED = 6144
 # Bytes of the word beginnings that count as features beside whole words.
 STEMS = (4, 5, 6)
 # A feature counts again when a text holds it this often.
@@ -58,11 +58,16 @@ class Classifier:
         return 1 / (1 + np.exp(-total))
 
 
+def _hash(values: np.ndarray) -> np.ndarray:
+    """30 bits of a hash; the two lowest are left free for the level."""
+    return (values >> np.uint64(32)).astype(np.uint32) & np.uint32(0xFFFFFFFC)
+
+
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashed features and the text of each: first all words, then their stems of each length."""
     data, starts, hashes, offsets = cut(texts, NOT_ALPHANUMERIC, lower=True)
     doc = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    yield (hashes >> np.uint64(32)).astype(np.uint32), doc
+    yield _hash(hashes), doc
     codes = np.arange(256, dtype=np.uint8)
     codes[list(NOT_ALPHANUMERIC)] = 0
     codes[65:91] = np.arange(97, 123)
@@ -74,7 +79,7 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         starts, ends, doc = starts[inside], ends[inside], doc[inside]
         stem = stem[inside] << np.uint64(8) | codes[data[starts + k]]
         if k + 1 in STEMS:
-            yield (mix(stem + np.uint64((k + 1) << 56)) >> np.uint64(32)).astype(np.uint32), doc
+            yield _hash(mix(stem + np.uint64((k + 1) << 56))), doc
 
 
 def feature_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -82,8 +87,8 @@ def feature_sets(texts: pa.Array) -> list[np.ndarray]:
     features, docs = (np.concatenate(x) for x in zip(*_features(texts)))
     both, count = np.unique(docs.astype(np.uint64) << np.uint64(32) | features, return_counts=True)
     doc = both >> np.uint64(32)
-    levels = [(doc[count >= least], (both[count >= least] & np.uint64(0xFFFFFFFF)) << np.uint64(8) | np.uint64(k))
-              for k, least in enumerate(LEVELS)]
+    features = both.astype(np.uint32)
+    levels = [(doc[count >= least], features[count >= least] | np.uint32(k)) for k, least in enumerate(LEVELS)]
     doc, leveled = (np.concatenate(x) for x in zip(*levels))
     order = np.argsort(doc, kind="stable")
     bounds = np.searchsorted(doc[order], np.arange(len(texts) + 1))
@@ -133,8 +138,8 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) ->
     rows, shares = [], []
     for examples in (toxic, unlabelled):
         features = np.concatenate(examples)
-        row = np.repeat(np.arange(len(examples)), [len(x) for x in examples])
-        place = np.minimum(np.searchsorted(known, features), len(known) - 1)
+        row = np.repeat(np.arange(len(examples), dtype=np.int32), [len(x) for x in examples])
+        place = np.minimum(np.searchsorted(known, features), len(known) - 1).astype(np.int32)
         same = known[place] == features if len(known) else np.zeros(len(features), bool)
         rows.append((row[same], place[same], len(examples)))
         shares.append(np.bincount(place[same], minlength=len(known)) / len(examples))
@@ -152,9 +157,9 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) ->
     rows = [(row[picked[place]], column[place[picked[place]]], n) for row, place, n in rows]
     w, bias = _descend(rows, w[picked], bias, prior, strength * SECOND_PENALTY)
     chosen = chosen[picked]
-    features, row = np.unique((chosen >> np.uint64(8)).astype(np.uint32), return_inverse=True)
+    features, row = np.unique(chosen & np.uint32(0xFFFFFFFC), return_inverse=True)
     weights = np.zeros((len(features), len(LEVELS)))
-    weights[row, (chosen & np.uint64(0xFF)).astype(int)] = w
+    weights[row, (chosen & np.uint32(3)).astype(int)] = w
     return Classifier(features, weights, float(bias))
 
 
@@ -173,7 +178,7 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier:
     sample = docs.select("doc_id", "text").join(examples, "doc_id", "left_semi").withColumn("toxic", F.lit(1)) \
         .unionByName(docs.select("doc_id", "text").where(share(MOST_UNLABELLED, size)).withColumn("toxic", F.lit(0)))
     rows = sample.select("toxic", "text").mapInArrow(_examples, "toxic int, features binary").collect()
-    sets = [[np.frombuffer(r["features"], np.uint64) for r in rows if r["toxic"] == k] for k in (1, 0)]
+    sets = [[np.frombuffer(r["features"], np.uint32) for r in rows if r["toxic"] == k] for k in (1, 0)]
     prior = (toxic or 0) / max(1, total)
     return fit(*sets, min(max(prior, 1e-4), 1 - 1e-4))
 
