@@ -30,9 +30,11 @@ from inkwell.llm.words import cut, pieces_of
 GROUP_PIECES = 20_000
 # A sequence this full takes no part in further rounds.
 FULL = 0.995
-MOST_CACHED = 900_000
+# Of the emptiest sequences, so many give pieces to others in the local search.
+SEARCHED_BINS = 16
+MOST_CACHED = 600_000
 # Bytes of text that a task encodes at a time.
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 2 << 20
 # Between a letter and one of these every word-level vocabulary cuts anyway.
 _EDGES = b".,;:!?"
 
@@ -169,7 +171,7 @@ def best_fit(sizes: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def _step(sizes: np.ndarray, bins: np.ndarray, fill: np.ndarray, capacity: int, source: int) -> bool:
-    """Move or exchange pieces so that a fuller bin gains most from ``source``; whether any step was left."""
+    """Move or exchange pieces so that a fuller bin gains most from ``source``; whether a step was left."""
     mine = np.flatnonzero(bins == source)
     others = np.flatnonzero((bins != source) & (fill[bins] >= fill[source]) & (fill[bins] < capacity))
     room = capacity - fill
@@ -205,8 +207,10 @@ def pack(sizes: np.ndarray, capacity: int) -> np.ndarray:
     while bins.max(initial=-1) + 1 > fewest:
         fill = np.bincount(bins, sizes).astype(np.int64)
         trial, source = bins.copy(), int(fill.argmin())
-        while fill[source] and _step(sizes, trial, fill, capacity, source):
-            pass
+        # The emptiest bin gives first; if it can't, another one makes room in a fuller one.
+        while fill[source] and any(_step(sizes, trial, fill, capacity, int(giver))
+                                   for giver in np.argsort(fill, kind="stable")[:SEARCHED_BINS]):
+            source = int(fill.argmin())
         if fill[source]:
             break
         trial[trial == len(fill) - 1] = source

@@ -8,6 +8,7 @@ its hashes.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes([*range(0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
 _PRIME = 0x9E3779B97F4A7C15
-_CHUNK = 1 << 20
+_CHUNK = 1 << 18
 _powers: tuple[np.ndarray, np.ndarray] = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
 
@@ -120,7 +121,15 @@ def within(offsets: np.ndarray, n: int, count: int) -> np.ndarray:
     return ok
 
 
-def pieces_of(batches: Iterator[pa.RecordBatch], column: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def release_memory() -> None:
+    """Give memory that arrays have left back to the system, which a waiting worker would keep."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
+def pieces_of(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The rows again, in batches of at most ``most`` bytes of text (or one row)."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
@@ -131,3 +140,4 @@ def pieces_of(batches: Iterator[pa.RecordBatch], column: str, most: int = 8 << 2
             end = max(at + 1, int(np.searchsorted(total, before + most, side="right")))
             yield batch.slice(at, end - at)
             at = end
+        release_memory()
