@@ -83,11 +83,12 @@ def recommend_for_groups(model: ALSModel, index: DataFrame, names: DataFrame, k:
 
 
 def recommendation_audit(recs: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
-    """Per group: distinct recommended items, how many it already rated, and
-    whether it got fewer than ``k``."""
+    """Per rated group: distinct recommended items, how many it already rated,
+    and whether it got fewer than ``k``; a group without any counts 0."""
     seen = ratings.select("group_id", "manga_id", F.lit(True).alias("_seen"))
-    joined = recs.join(seen, ["group_id", "manga_id"], "left")
-    return (joined.groupBy("group_id")
+    counts = (recs.join(seen, ["group_id", "manga_id"], "left").groupBy("group_id")
                   .agg(F.count_distinct("manga_id").alias("distinct_recs"),
-                       F.count_if(F.col("_seen").isNotNull()).alias("already_rated"))
-                  .withColumn("fewer_than_k", F.col("distinct_recs") < k))
+                       F.count_if(F.col("_seen").isNotNull()).alias("already_rated")))
+    return (ratings.select("group_id").distinct().join(counts, "group_id", "left")
+                   .fillna(0, ["distinct_recs", "already_rated"])
+                   .withColumn("fewer_than_k", F.col("distinct_recs") < k))

@@ -125,8 +125,11 @@ def fuzzy_search(names: DataFrame, queries: list[str], max_relevance: float = 0.
     rows = (names.where(F.col(name_col).isNotNull())
                  .select(F.col(id_col).alias("manga_id"), F.col(name_col).alias("name"),
                          F.explode(qarr).alias("query")))
-    scored = rows.withColumn("search_relevance", search_relevance(F.col("query"), F.col("name")))
-    return (scored.where(F.col("search_relevance") <= max_relevance + 1e-12)
+    # An empty query matches every name, whatever the cutoff.
+    blank = F.col("query") == ""
+    scored = rows.withColumn("search_relevance", F.when(blank, 1.0).otherwise(
+        search_relevance(F.col("query"), F.col("name"))))
+    return (scored.where(blank | (F.col("search_relevance") <= max_relevance + 1e-12))
                   .select("query", "manga_id", "name", "search_relevance"))
 
 

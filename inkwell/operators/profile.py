@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from inkwell.operators.catalog import tag_assignments
 
 # A plain decimal number: optional sign, digits with an optional fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def tag_group_profile(items: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def start_library_stream(edits: DataFrame, out_dir: str, checkpoint: str, availa
 
 def read_library(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current library from the change log: latest change per entry, kept if in the library."""
-    ch = spark.read.schema(CHANGES.add("batch_id", T.LongType())).parquet(f"{out_dir}/changes")
+    ch = spark.read.schema(T.StructType([*CHANGES.fields, T.StructField("batch_id", T.LongType())])).parquet(f"{out_dir}/changes")
     latest = (ch.groupBy("user_id", "manga_id")
                 .agg(F.max_by(F.struct("in_library", "added_us"), "batch_id").alias("c")))
     return (latest.where(F.col("c.in_library"))
