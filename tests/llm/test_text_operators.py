@@ -1,10 +1,8 @@
 """Text operators against brute force on small rows, odd ones among them."""
 
 import collections
-import hashlib
 import random
 import re
-import zlib
 
 import pyarrow as pa
 import pytest
