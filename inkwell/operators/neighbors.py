@@ -100,8 +100,9 @@ def block_apply(queries: DataFrame, corpus: DataFrame, kernel, schema: T.StructT
     ``queries`` has ``id, v`` (plus ``group_cols`` and ``extra`` columns);
     ``corpus`` the same.  Inside the kernel the left frame has ``qid, qv``
     and the right ``rid, rv`` (extra columns keep their names with ``q_`` /
-    ``r_`` prefixes).  A group is cut into ``ceil(size / block_rows)``
-    blocks over its larger side, so hot groups spread over many tasks.
+    ``r_`` prefixes).  Each side of a group is cut into blocks of about
+    ``block_rows`` by its own size, so hot groups spread over many tasks and
+    a small side costs the other side no copies.
     """
     g = list(group_cols or [])
     ex = list(extra or [])
@@ -112,23 +113,21 @@ def block_apply(queries: DataFrame, corpus: DataFrame, kernel, schema: T.StructT
     if g:
         nq = q.groupBy(*g).agg(F.count(F.lit(1)).alias("_nq"))
         nc = c.groupBy(*g).agg(F.count(F.lit(1)).alias("_nc"))
-        nb = nq.join(nc, g).select(
-            *g, F.ceil(F.greatest("_nq", "_nc") / block_rows).cast("int").alias("_nb"))
+        nb = nq.join(nc, g).select(*g, *[F.ceil(F.col(x) / block_rows).cast("int").alias(x) for x in ("_nq", "_nc")])
         q = q.join(nb, g)
         c = c.join(nb, g)
     else:
-        n = max(queries.count(), corpus.count())
-        nblocks = max(1, -(-n // block_rows))
-        q = q.withColumn("_nb", F.lit(nblocks))
-        c = c.withColumn("_nb", F.lit(nblocks))
+        sizes = {"_nq": F.lit(max(1, -(-queries.count() // block_rows))),
+                 "_nc": F.lit(max(1, -(-corpus.count() // block_rows)))}
+        q, c = q.withColumns(sizes), c.withColumns(sizes)
     qcols = ["qid", "qv"] + [f"q_{x}" for x in ex]
     ccols = ["rid", "rv"] + [f"r_{x}" for x in ex]
     q = q.select(*[F.col(x).alias(f"l_{x}") for x in g], *qcols,
-                 F.pmod(F.xxhash64("qid"), F.col("_nb")).cast("int").alias("l_qb"),
-                 F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("l_cb"))
+                 F.pmod(F.xxhash64("qid"), F.col("_nq")).cast("int").alias("l_qb"),
+                 F.explode(F.sequence(F.lit(0), F.col("_nc") - 1)).alias("l_cb"))
     c = c.select(*[F.col(x).alias(f"r_{x}") for x in g], *ccols,
-                 F.pmod(F.xxhash64("rid"), F.col("_nb")).cast("int").alias("r_cb"),
-                 F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("r_qb"))
+                 F.pmod(F.xxhash64("rid"), F.col("_nc")).cast("int").alias("r_cb"),
+                 F.explode(F.sequence(F.lit(0), F.col("_nq") - 1)).alias("r_qb"))
     lkeys = [f"l_{x}" for x in g] + ["l_qb", "l_cb"]
     rkeys = [f"r_{x}" for x in g] + ["r_qb", "r_cb"]
     ship_package(queries.sparkSession)
@@ -183,11 +182,13 @@ def _projection_keys(v: DataFrame, tables: int, bits: int, dim: int, seed: int)
 
 def knn_approx(vectors: DataFrame, k: int = 10, metric: str = "cosine", include_self: bool = True,
                id_col: str = "id", vec_col: str = "emb", seed: int = 7, tables: int = 6,
-               bits: int | None = None, rounds: int = 1, block_rows: int = 1024) -> DataFrame:
+               bits: int | None = None, rounds: int = 2, spare: int = 20, block_rows: int = 1024) -> DataFrame:
     """Approximate k nearest neighbours: random-hyperplane buckets seed the
     lists (exact search inside each bucket with the block kernel, so large
     buckets are split, not truncated), then ``rounds`` of neighbour-of-
-    neighbour refinement with exact distances.  ``(qid, rank, rid, distance)``.
+    neighbour refinement with exact distances.  Lists hold ``spare`` more
+    neighbours than asked for until the end, which gives the refinement more
+    ways to reach those still missing.  ``(qid, rank, rid, distance)``.
     """
     v = prepare(vectors, id_col, vec_col, metric).persist()
     dim_row = v.select(F.size("v")).first()
@@ -199,7 +200,7 @@ def knn_approx(vectors: DataFrame, k: int = 10, metric: str = "cosine", include_
         bits = max(1, int(np.log2(max(n / 256.0, 1.0))) + 1)
     hv = _projection_keys(v, tables, bits, dim, seed)
     partial = block_topk(hv, hv, k, metric, include_self, ["table", "bucket"], block_rows)
-    cur = merge_topk(partial, k).persist()
+    cur = merge_topk(partial, k + spare).persist()
     for _ in range(rounds):
         nn = cur.select("qid", "rid")
         two = (nn.alias("a").join(nn.alias("b"), F.col("a.rid") == F.col("b.qid"))
@@ -218,10 +219,9 @@ def knn_approx(vectors: DataFrame, k: int = 10, metric: str = "cosine", include_
         else:
             dist = F.sqrt(F.aggregate(F.zip_with("qv", "rv", lambda a, b: (a - b) * (a - b)),
                                       F.lit(0.0), lambda s, x: s + x))
-        nxt = merge_topk(scored.select("qid", "rid", dist.alias("distance")), k).persist()
-        cur.unpersist()
+        nxt = merge_topk(scored.select("qid", "rid", dist.alias("distance")), k + spare).persist()
         cur = nxt
-    return cur
+    return cur.where(F.col("rank") <= k)
 
 
 def explode_neighbors(df: DataFrame, id_col: str = "id", recs: str = "recommendations",

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.session import ensure_checkpoint_dir
+from inkwell.session import ensure_checkpoint_dir, settled
 
 
 def undirected(edges: DataFrame) -> DataFrame:
@@ -16,25 +16,41 @@ def undirected(edges: DataFrame) -> DataFrame:
     return both.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(F.sum("w").alias("w"))
 
 
-def label_propagation(edges: DataFrame, rounds: int = 8) -> DataFrame:
-    """``(node, community)`` by weighted label propagation: each round every
-    node takes the label with the largest total edge weight among its
-    neighbours (ties to the smaller label, its own label kept when isolated).
-    One join and two aggregates per round; labels are checkpointed."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    u = undirected(edges).persist()
-    labels = u.select(F.col("src").alias("node")).distinct().withColumn("community", F.col("node"))
-    labels = labels.checkpoint()
-    for _ in range(rounds):
-        votes = (u.join(labels.select(F.col("node").alias("dst"), F.col("community").alias("lab")), "dst")
-                  .groupBy("src", "lab").agg(F.sum("w").alias("score")))
-        w = Window.partitionBy("src").orderBy(F.col("score").desc(), F.col("lab"))
-        best = votes.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1) \
-                    .select(F.col("src").alias("node"), F.col("lab").alias("new"))
-        labels = (labels.join(best, "node", "left")
-                        .select("node", F.coalesce("new", "community").alias("community"))
-                        .checkpoint())
-    return labels
+def modularity_communities(edges: DataFrame, levels: int = 3, rounds: int = 6) -> DataFrame:
+    """``(node, community)`` by greedy modularity, after Blondel et al. (2008).
+
+    In a round, half of the nodes, drawn by hash, each move to the neighbouring
+    community that raises modularity most; with all moving at once, two nodes
+    could swap places for ever.  After ``rounds`` each community becomes one
+    node of a smaller graph, on which the next level starts.
+    """
+    graph = settled(undirected(edges), "graph")
+    total = graph.agg(F.sum("w")).first()[0]
+    found = graph.select(F.col("src").alias("node"), F.col("src").alias("community")).distinct()
+    for level in range(levels):
+        at = settled(graph.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("degree"))
+                          .withColumn("community", F.col("node")), "communities")
+        for turn in range(rounds):
+            sizes = at.groupBy("community").agg(F.sum("degree").alias("size"))
+            links = (graph.where("src <> dst").join(at.select(F.col("node").alias("dst"), "community"), "dst")
+                          .select(F.col("src").alias("node"), "community", "w"))
+            stay = at.select("node", "community", F.lit(0.0).alias("w"))
+            options = (links.unionByName(stay).groupBy("node", "community").agg(F.sum("w").alias("links"))
+                            .join(sizes, "community").join(at.withColumnRenamed("community", "own"), "node"))
+            same = F.col("community") == F.col("own")
+            others = F.col("size") - F.when(same, F.col("degree")).otherwise(0.0)
+            gain = F.round(F.col("links") - F.col("degree") * others / F.lit(total), 9)
+            moves = F.pmod(F.xxhash64(F.lit(level), F.lit(turn), "node"), F.lit(2)) == 0
+            best = F.max(F.struct(gain.alias("gain"), same.alias("same"), "community")).alias("best")
+            at = settled(options.where(moves | same).groupBy("node", "degree").agg(best)
+                                .select("node", "degree", "best.community"), "communities")
+        step = at.select(F.col("node").alias("community"), F.col("community").alias("next"))
+        found = settled(found.join(step, "community").select("node", F.col("next").alias("community")), "communities")
+        ends = [step.select(F.col("community").alias(c), F.col("next").alias(f"{c}_next")) for c in ("src", "dst")]
+        graph = settled(graph.join(ends[0], "src").join(ends[1], "dst")
+                             .groupBy(F.col("src_next").alias("src"), F.col("dst_next").alias("dst"))
+                             .agg(F.sum("w").alias("w")), "graph")
+    return found
 
 
 def spectral_layout(edges: DataFrame, dims: int = 2, iterations: int = 30, seed: int = 0) -> DataFrame:

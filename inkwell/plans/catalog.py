@@ -18,7 +18,7 @@ from inkwell.plans.current_records_sql import (
     CATALOG_CTES, CURRENT_CHAPTER, CURRENT_GROUP, CURRENT_MANGA, LANGUAGE_RANK, MANGA_INFO,
     PREFERRED_TITLES, first_rel, ts, with_ctes)
 from inkwell.plans.ingest_sql import INGEST_CHAPTERS_SQL, INGEST_GROUPS_SQL, INGEST_MANGA_SQL
-from inkwell.session import work_dir
+from inkwell.session import publish, work_dir
 from inkwell.sources import sinks
 from inkwell.sources.entities import load
 from inkwell.sources.responses import unwrap_responses
@@ -30,14 +30,15 @@ def ingest_manga(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw items -> item table (one current record per id, language maps).
 
     Rows whose id or attributes do not parse go to ``rejects``; the item
-    table is written as parquet (replacing any previous snapshot) with a
-    JSON copy that keeps null fields.
+    table is written as parquet with a JSON copy that keeps null fields, and
+    published as the current snapshot in place of the previous one.
     """
     raw = load(spark, data_dir, "manga")
     out = work_dir(spark, "items")
     sinks.write_table(normalize.bad_entities(raw).select("id", "reason"), f"{out}/rejects")
     table = normalize.normalize_items(raw).select(*normalize.ITEM_TABLE_COLUMNS)
     sinks.write_table(table, f"{out}/manga", json_copy=True)
+    publish(spark, "items", out)
     return spark.read.parquet(f"{out}/manga")
 
 
@@ -46,7 +47,8 @@ def ingest_chapters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Chapters with no item relationship stay in the table (null ``manga_id``)
     and are also listed in ``quarantine`` together with unparseable rows.
-    A rerun overwrites the snapshot, so a stopped run never duplicates rows.
+    A finished run publishes its tables as the current snapshot, so a stopped
+    run never duplicates rows.
     """
     raw = load(spark, data_dir, "chapter")
     out = work_dir(spark, "chapters")
@@ -56,6 +58,7 @@ def ingest_chapters(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", F.lit("no manga relationship").alias("reason"))
     sinks.write_table(bad.unionByName(no_item), f"{out}/quarantine")
     sinks.write_table(table, f"{out}/chapter")
+    publish(spark, "chapters", out)
     return spark.read.parquet(f"{out}/chapter")
 
 
@@ -64,6 +67,7 @@ def ingest_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = load(spark, data_dir, "scan_group")
     out = work_dir(spark, "groups")
     sinks.write_table(normalize.normalize_groups(raw), f"{out}/scan_group")
+    publish(spark, "groups", out)
     return spark.read.parquet(f"{out}/scan_group")
 
 
@@ -159,7 +163,8 @@ def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     and per-group and per-item documents; return the slim item table.
 
     The normalised inputs are persisted once and reused by every output.
-    A rerun writes a fresh folder and overwrites nothing it did not make.
+    A run writes a fresh folder and, once complete, publishes it as the current
+    catalog; readers of the previous one are not disturbed.
     """
     out = work_dir(spark, "catalog")
     items = inputs.items(spark, data_dir).persist()
@@ -182,6 +187,7 @@ def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 ["group_id"]),
                         f"{out}/manga_group_docs", "manga_id")
     items.unpersist()
+    publish(spark, "catalog", out)
     return spark.read.parquet(f"{out}/manga_info_slim")
 
 

@@ -14,7 +14,7 @@ from inkwell.plans import inputs
 from inkwell.plans.catalog import BASKETS_CTE
 from inkwell.plans.current_records_sql import CURRENT_MANGA, first_rel, ts, with_ctes
 from inkwell.plans.embeddings import MEAN_VECTORS_CTE, TAG_VECTORS_CTE
-from inkwell.session import ensure_checkpoint_dir, work_dir
+from inkwell.session import ensure_checkpoint_dir, stream_dir
 from inkwell.sources.entities import load
 from inkwell.streaming.feed import read_snapshots, start_feed_stream
 from inkwell.streaming.library import read_library, start_library_stream
@@ -48,7 +48,7 @@ LIBRARY_STATE_SQL = "WITH " + LIBRARY_CTE + "\nSELECT user_id, manga_id, added A
 
 def library_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The library kept current by a stateful stream over the edit files."""
-    out = work_dir(spark, "library-stream")
+    out = stream_dir(spark, "library-stream", data_dir)
     ensure_checkpoint_dir(spark)
     q = start_library_stream(stream_table(spark, data_dir, "library_edits"), out, f"{out}/_checkpoint")
     q.awaitTermination()
@@ -163,7 +163,7 @@ def feed_snapshots(spark: SparkSession, data_dir: str, n: int = 100) -> DataFram
 
 def feed_snapshots_stream(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """Five-minute feed snapshots maintained by a stream over the update files."""
-    out = work_dir(spark, "feed-stream")
+    out = stream_dir(spark, f"feed-stream-{n}", data_dir)
     q = start_feed_stream(stream_table(spark, data_dir, "manga_updates"), out, f"{out}/_checkpoint", n)
     q.awaitTermination()
     return read_snapshots(spark, out)

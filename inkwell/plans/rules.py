@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from inkwell.operators import catalog as cat
 from inkwell.operators import rules as ops
-from inkwell.operators.rulegraph import label_propagation, spectral_layout
+from inkwell.operators.rulegraph import modularity_communities, spectral_layout
 from inkwell.plans import inputs
 from inkwell.plans.catalog import BASKETS_CTE
 from inkwell.plans.current_records_sql import CURRENT_MANGA, with_ctes
@@ -166,9 +166,9 @@ SELECT genre, is_theme, partner, freq FROM cand
 QUALIFY row_number() OVER (PARTITION BY genre, is_theme ORDER BY freq DESC, partner) = 1"""
 
 
-def rule_communities(spark: SparkSession, data_dir: str, rounds: int = 8) -> DataFrame:
-    """Communities of the rule graph's nodes by weighted label propagation."""
-    return label_propagation(ops.rule_graph(_rules(spark, data_dir)), rounds)
+def rule_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modularity communities of the rule graph's nodes."""
+    return modularity_communities(ops.rule_graph(_rules(spark, data_dir)))
 
 
 def rule_spectral_layout(spark: SparkSession, data_dir: str, iterations: int = 30) -> DataFrame:

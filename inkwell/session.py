@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC session time, adaptive execution with
 # partition coalescing and skew-join splitting, Arrow for pandas batches.
@@ -43,7 +45,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster ``spark.checkpoint.dir`` names a shared, fault-tolerant
     folder and is used as given.  Only when the session has none (a laptop
-    or a test) is a fresh local folder created.
+    or a test) is a fresh local folder created; on a cluster, executors could
+    not read such a folder, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,19 +54,57 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="inkwell-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for job outputs, under ``spark.inkwell.outputDir`` if set,
-    else under the shared checkpoint folder."""
+def _output_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.inkwell.outputDir", None)
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
-    root = root.rstrip("/")
-    return f"{root}/inkwell-out/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{root.rstrip('/')}/inkwell-out"
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for job outputs, under ``spark.inkwell.outputDir`` if set,
+    else under the shared checkpoint folder."""
+    return f"{_output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def settled(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back.
+
+    Loops use this rather than ``checkpoint()``: a checkpoint keeps the size
+    estimated for its plan, and estimates multiply with every join of a loop
+    until they alone take minutes to compute.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stream_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of a stream over ``source``: the same at every start, so that it resumes."""
+    return f"{_output_root(spark)}/{name}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"
+
+
+def publish(spark: SparkSession, name: str, path: str) -> None:
+    """Make ``path`` the current output of the job ``name``.
+
+    Earlier outputs stay where they are, so a rerun breaks no reader.
+    """
+    row = spark.range(1).select(F.lit(name).alias("job"), F.lit(path).alias("path"),
+                                F.current_timestamp().alias("published_at"))
+    row.coalesce(1).write.mode("append").parquet(f"{_output_root(spark)}/published")
+
+
+def current_output(spark: SparkSession, name: str) -> str | None:
+    """The folder that the last finished run of the job ``name`` published."""
+    runs = spark.read.parquet(f"{_output_root(spark)}/published").where(F.col("job") == name)
+    return runs.agg(F.max_by("path", "published_at")).first()[0]
 
 
 def local_path(path: str) -> str:

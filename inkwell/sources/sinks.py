@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import gzip
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkwell.session import ship_package
+
 
 def write_table(df: DataFrame, path: str, json_copy: bool = False) -> str:
     """Overwrite ``path`` with parquet part files; optionally a JSON-lines copy
@@ -34,26 +42,42 @@ def per_key_documents(df: DataFrame, key: str, order_by: list[str] | None = None
     return docs
 
 
+def _file_name(key: str) -> str:
+    """The key, percent-encoded; readers skip names that start with a dot or underscore."""
+    name = quote(key, safe=" ")
+    return f"%{ord(name[0]):02X}{name[1:]}" if name[:1] in ("_", ".") else name
+
+
 def write_per_key(docs: DataFrame, path: str, key: str, compress: bool = True) -> str:
-    """Write one file per key: ``path/<key>=<escaped key>/part-*.json[.gz]``.
+    """Write one file per key: ``path/<encoded key>.json[.gz]``.
 
-    Keys holding ``/`` or ``=`` are escaped by Spark's partition naming, so
-    each still maps to exactly one readable folder.  Repartitioning by the
-    key puts each key's document in a single task and so in a single file.
+    Tasks write their documents straight to the store, so no folder is made per
+    key.  A repeated task writes the same files again.  Null keys have no file.
     """
-    writer = (docs.repartition(key).select(key, "document")
-                  .write.mode("overwrite").partitionBy(key))
-    if compress:
-        writer = writer.option("compression", "gzip")
-    writer.text(path)
+    ending = ".json.gz" if compress else ".json"
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(path)
+        store.create_dir(root, recursive=True)
+        for batch in batches:
+            for name, document in zip(batch.column("name").to_pylist(), batch.column("document").to_pylist()):
+                body = document.encode()
+                with store.open_output_stream(f"{root}/{_file_name(name)}{ending}", compression=None) as out:
+                    out.write(gzip.compress(body, mtime=0) if compress else body)
+            yield pa.RecordBatch.from_pydict({"written": [batch.num_rows]})
+
+    ship_package(docs.sparkSession)
+    named = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias("name"), "document")
+    named.mapInArrow(write, "written long").agg(F.sum("written")).collect()
     return path
 
 
 def read_per_key(spark: SparkSession, path: str, key: str) -> DataFrame:
     """Read per-key documents back as ``(key, document)``."""
-    return (spark.read.option("wholetext", True)
-                 .schema(f"value string, {key} string").text(path)
-                 .select(key, F.regexp_replace("value", r"\n$", "").alias("document")))
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)\.json(\.gz)?$", 1)
+    # Spark gives file paths as URIs, in which the encoded name is encoded once more.
+    return (spark.read.option("wholetext", True).text(path)
+                 .select(F.url_decode(F.url_decode(name)).alias(key), F.col("value").alias("document")))
 
 
 def write_csv(df: DataFrame, path: str) -> str:
