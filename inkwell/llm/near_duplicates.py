@@ -18,7 +18,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.llm.components import components
@@ -27,7 +27,7 @@ from inkwell.llm.words import mix, pieces_of, shingles, word_hashes
 
 POSITIONS = 64
 CHUNK_ERRORS = 1
-# Shingles compared in one task; larger groups are split.
+# Shingles and min-hashes in a block of documents; larger groups are split, and a task holds at most two blocks.
 BLOCK_SHINGLES = 1 << 19
 _draw = np.random.default_rng(20)
 _FACTORS = _draw.integers(0, 1 << 31, POSITIONS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -112,13 +112,12 @@ def _index(distance: int):
     return run
 
 
-def confirmed_links(ids: np.ndarray, sets: list[np.ndarray], labels: np.ndarray, own: np.ndarray,
+def confirmed_links(ids: np.ndarray, sets: list[np.ndarray], labels: np.ndarray, sides: np.ndarray,
                     percent: int, distance: int) -> list[tuple[int, int]]:
-    """Links that join all similar sets of a block, fewer than it has sets.
+    """Links that join all similar sets of different sides, fewer than there are sets.
 
-    A pair is compared if its signatures lie within ``distance``, at least one
-    of the two belongs to this block (``own``) and no earlier link or label
-    joins them.
+    A pair is compared if its signatures lie within ``distance``, its ``sides``
+    differ and no earlier link or label joins the two.
     """
     signature = signatures(sets)
     sizes = np.array([len(s) for s in sets])
@@ -128,7 +127,7 @@ def confirmed_links(ids: np.ndarray, sets: list[np.ndarray], labels: np.ndarray,
     _, labels = np.unique(labels, return_inverse=True)
     found = []
     for i in range(len(sets) - 1):
-        rest = np.flatnonzero((labels[i + 1:] != labels[i]) & (own[i + 1:] | own[i])) + i + 1
+        rest = np.flatnonzero((labels[i + 1:] != labels[i]) & (sides[i + 1:] != sides[i])) + i + 1
         rest = rest[(signature[rest] != signature[i]).sum(1) <= distance]
         if not len(rest):
             continue
@@ -150,13 +149,39 @@ def _confirm(n: int, percent: int, distance: int):
             group = group.combine_chunks()
             links = confirmed_links(
                 group.column("doc_id").to_numpy(), shingle_sets(group.column("text").chunk(0), n),
-                group.column("label").to_numpy(), group.column("own").to_numpy(zero_copy_only=False),
-                percent, distance)
+                group.column("label").to_numpy(), group.column("side").to_numpy(), percent, distance)
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
                          "b": pa.array([b for _, b in links], pa.int64())})
     return run
 
 
+def _blocks(weight: str) -> Column:
+    return F.ceil(F.col(weight) / BLOCK_SHINGLES).cast("int")
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Deal the documents of split groups so that any two not yet joined or compared meet.
+
+    ``members`` has ``leader``, ``part``, ``doc_id``, ``label`` and ``weight``.
+    The documents of a group's largest label are joined already, so they have
+    blocks of their own, which meet only the blocks of the other documents.
+    """
+    labels = members.groupBy("leader", "label").agg(F.sum("weight").alias("weight"))
+    sizes = (labels.groupBy("leader").agg(F.max_by("label", F.struct("weight", "label")).alias("largest"),
+                                          F.max("weight").alias("joined"), F.sum("weight").alias("total"))
+             .where("total > joined").withColumn("others", F.col("total") - F.col("joined"))
+             .select("leader", "largest", _blocks("joined").alias("joined"), _blocks("others").alias("others")))
+    code, joined = F.xxhash64("doc_id"), F.col("label") == F.col("largest")
+    dealt = members.join(sizes, "leader").withColumn("block", F.when(
+        joined, F.col("others") + F.pmod(code, F.col("joined"))).otherwise(F.pmod(code, F.col("others"))).cast("int"))
+    last = F.when(joined, F.col("others")).otherwise(F.col("others") + F.col("joined")) - 1
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    # Documents of one part were compared with each other when the group was split.
+    return dealt.select("leader", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                        "doc_id", "label", F.when(F.col("block") == F.col("other"), F.col("part"))
+                        .otherwise(F.col("block")).cast("long").alias("side"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents that are linked by similar word-shingle sets.
 
@@ -172,8 +197,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     ``doc_id`` belongs to no group: its ``component_id`` is null and it is kept.
 
     Equal sets are joined first and stand for one another.  Sets that share an
-    index key meet at the smallest document of that key; a meeting too large
-    for one task is split, and sets not yet joined are compared with every part.
+    index key meet at the smallest document of that key.  A meeting too large
+    for one task is split into parts; sets that no part has joined are then
+    compared two blocks at a time, so no task grows with the meeting.
     """
     distance = max_distance(percent / 100)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -190,31 +216,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         .where("leader < last").select("key", "leader")
     members = keys.join(shared, "key").select("leader", "doc_id").distinct()
     members = stored(members.join(distinct.select("doc_id", "n_shingles"), "doc_id"), "candidates")
-    parts = members.groupBy("leader").agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
+    members = members.withColumn("weight", F.col("n_shingles") + POSITIONS)
+    parts = members.groupBy("leader").agg(F.sum("weight").alias("total")).select("leader", _blocks("total").alias("parts"))
     members = members.join(parts, "leader").withColumn(
         "part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int"))
 
     def compare(rows: DataFrame) -> DataFrame:
         texts = split_by_ids(docs, rows)[0].dropDuplicates(["doc_id"])
-        return rows.join(texts, "doc_id").groupBy("leader", "part").applyInArrow(
+        return rows.join(texts, "doc_id").groupBy("leader", "low", "high").applyInArrow(
             _confirm(words, percent, distance), "a long, b long")
 
-    links = stored(compare(members.select("leader", "part", "doc_id", F.col("doc_id").alias("label"),
-                                          F.lit(True).alias("own"))), "similar")
+    links = stored(compare(members.select("leader", F.col("part").alias("low"), F.col("part").alias("high"), "doc_id",
+                                          F.col("doc_id").alias("label"), F.col("doc_id").alias("side"))), "similar")
     labels = components(links)
     split = members.where("parts > 1")
     if not split.isEmpty():
         split = split.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
             .withColumn("label", F.coalesce("component", "doc_id"))
-        largest = split.groupBy("leader", "label").count().groupBy("leader") \
-            .agg(F.max_by("label", "count").alias("largest"))
-        spread = split.join(largest, "leader").withColumn("at", F.when(
-            F.col("label") == F.col("largest"), F.array("part")).otherwise(F.sequence(F.lit(0), F.col("parts") - 1)))
-        spread = spread.select("leader", F.explode("at").alias("at"), "part", "doc_id", "label")
-        more = compare(spread.select("leader", F.col("at").alias("part"), "doc_id", "label",
-                                     (F.col("at") == F.col("part")).alias("own")))
-        labels = components(links.union(more))
+        labels = components(links.union(compare(_block_pairs(split))))
     groups = distinct.select("digest", F.col("doc_id").alias("id")).join(labels, "id", "left") \
         .select("digest", F.coalesce("component", "id").alias("group_id"))
     return (sketches.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left")

@@ -76,6 +76,30 @@ def test_near_duplicates(spark, monkeypatch, block):
     assert near.near_duplicates(empty(spark)).count() == 0
 
 
+def test_near_duplicates_of_one_template_meet_in_small_tasks(spark, monkeypatch):
+    # Invented texts that share 60 of 80 words: nearly all meet at one document, but few are 80% alike.
+    draw = random.Random(4)
+    shared = [f"s{i}" for i in range(60)]
+    texts = [shared + [f"o{draw.random()}" for _ in range(20)] for _ in range(160)]
+    texts += [t[:-1] + ["changed"] for t in texts[::10]]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    confirm = near._confirm
+
+    def watched(*args):
+        run = confirm(*args)
+
+        def compared(group):
+            if group.num_rows > 90:
+                raise ValueError(f"a task holds {group.num_rows} of {len(texts)} documents")
+            return run(group)
+        return compared
+
+    monkeypatch.setattr(near, "_confirm", watched)
+    monkeypatch.setattr(near, "BLOCK_SHINGLES", 30 * (79 + near.POSITIONS))
+    found = near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), words=2).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in found} == linked_groups(rows, 2, 80)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, k) for k in range(101, 130)] + [(7, 7), (None, 3)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
