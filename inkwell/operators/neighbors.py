@@ -26,6 +26,11 @@ from inkwell.session import ship_package
 
 METRICS = ("cosine", "euclidean", "inner")
 ROUND = 9
+# Hash tables for approximate search: rows and the most tables tried when choosing them, and the
+# number of comparisons that take as long as copying a row into one more table.
+SAMPLE_QUERIES = 128
+MOST_TABLES = 128
+COPY_ROWS = 1000
 
 
 def _distances(q: np.ndarray, c: np.ndarray, metric: str) -> np.ndarray:
@@ -167,28 +172,60 @@ def knn(vectors: DataFrame, k: int = 10, metric: str = "cosine", include_self: b
 
 
 def _projection_keys(v: DataFrame, tables: int, bits: int, dim: int, seed: int) -> DataFrame:
-    rng = np.random.default_rng(seed)
-    planes = rng.standard_normal((tables, bits, dim))
-    keys = []
-    for t in range(tables):
-        sig = F.lit(0).cast("bigint")
-        for b in range(bits):
-            h = V.dot(F.col("v"), F.array(*[F.lit(float(x)) for x in planes[t, b]]))
-            sig = sig + F.when(h >= 0, F.lit(1 << b)).otherwise(F.lit(0))
-        keys.append(F.struct(F.lit(t).alias("table"), sig.alias("bucket")))
-    return v.select("id", "v", F.explode(F.array(*keys)).alias("_k")).select(
-        "id", "v", F.col("_k.table").alias("table"), F.col("_k.bucket").alias("bucket"))
+    planes = np.random.default_rng(seed).standard_normal((tables * bits, dim))
+    weights = 1 << np.arange(bits, dtype=np.int64)
+
+    def run(frames):
+        for frame in frames:
+            if len(frame):
+                side = np.vstack(frame["v"].to_numpy()) @ planes.T >= 0
+                frame["buckets"] = list(side.reshape(len(frame), tables, bits) @ weights)
+                yield frame
+
+    schema = T.StructType([*v.schema.fields, T.StructField("buckets", T.ArrayType(T.LongType()))])
+    return v.mapInPandas(run, schema).select("id", "v", F.posexplode("buckets").alias("table", "bucket"))
+
+
+def _agreement(v: DataFrame, k: int, metric: str, seed: int) -> np.ndarray:
+    """For the true neighbours of some sampled rows, the chance that a random hyperplane leaves both on one side."""
+    queries = v.orderBy(F.xxhash64(F.lit(seed), "id")).limit(SAMPLE_QUERIES)
+    near = merge_topk(block_topk(queries, v, k, metric, include_self=False), k).select("qid", "rid")
+    cosine = V.dot(F.col("a.v"), F.col("b.v")) / (V.norm(F.col("a.v")) * V.norm(F.col("b.v")))
+    rows = (near.join(queries.alias("a"), F.col("qid") == F.col("a.id")).join(v.alias("b"), F.col("rid") == F.col("b.id"))
+            .select(F.coalesce(cosine, F.lit(0.0))).collect())
+    return 1 - np.arccos(np.clip([r[0] for r in rows], -1, 1)) / np.pi
+
+
+def hash_tables(agreement: np.ndarray, n: int, recall: float) -> tuple[int, int]:
+    """The cheapest ``(tables, bits)`` with which neighbours share a bucket in ``recall`` of all cases.
+
+    ``(1, 0)``, one bucket with all ``n`` rows, is an exact search; it is the
+    cheapest for small tables and where neighbours are hardly closer than others.
+    """
+    best, cost = (1, 0), n + COPY_ROWS
+    counts = np.arange(1, MOST_TABLES + 1)
+    for bits in range(1, int(np.log2(max(n / 256.0, 1.0))) + 2):
+        shared = 1 - ((1 - agreement ** bits) ** counts[:, None]).mean(1)
+        for tables in counts[shared >= recall][:1].tolist():
+            if tables * (n / 2 ** bits + COPY_ROWS) < cost:
+                best, cost = (tables, bits), tables * (n / 2 ** bits + COPY_ROWS)
+    return best
 
 
 def knn_approx(vectors: DataFrame, k: int = 10, metric: str = "cosine", include_self: bool = True,
-               id_col: str = "id", vec_col: str = "emb", seed: int = 7, tables: int = 6,
-               bits: int | None = None, rounds: int = 2, spare: int = 20, block_rows: int = 1024) -> DataFrame:
+               id_col: str = "id", vec_col: str = "emb", seed: int = 7, recall: float = 0.98,
+               rounds: int = 2, spare: int = 20, block_rows: int = 4096) -> DataFrame:
     """Approximate k nearest neighbours: random-hyperplane buckets seed the
     lists (exact search inside each bucket with the block kernel, so large
     buckets are split, not truncated), then ``rounds`` of neighbour-of-
     neighbour refinement with exact distances.  Lists hold ``spare`` more
     neighbours than asked for until the end, which gives the refinement more
     ways to reach those still missing.  ``(qid, rank, rid, distance)``.
+
+    The buckets alone find ``recall`` of the true neighbours, whatever the
+    number of rows: their number and size follow from how close the neighbours
+    of a few sampled rows are in the whole table.  Where no hashing would be
+    cheaper than comparing all rows, the search is exact.
     """
     v = prepare(vectors, id_col, vec_col, metric).persist()
     dim_row = v.select(F.size("v")).first()
@@ -196,8 +233,9 @@ def knn_approx(vectors: DataFrame, k: int = 10, metric: str = "cosine", include_
         return merge_topk(block_topk(v, v, k, metric, include_self), k)
     dim = int(dim_row[0])
     n = v.count()
-    if bits is None:
-        bits = max(1, int(np.log2(max(n / 256.0, 1.0))) + 1)
+    tables, bits = (1, 0) if n <= COPY_ROWS else hash_tables(_agreement(v, k, metric, seed), n, recall)
+    if not bits:
+        return merge_topk(block_topk(v, v, k, metric, include_self, block_rows=block_rows), k)
     hv = _projection_keys(v, tables, bits, dim, seed)
     partial = block_topk(hv, hv, k, metric, include_self, ["table", "bucket"], block_rows)
     cur = merge_topk(partial, k + spare).persist()

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from inkwell.functions.text import best_substring_distance
@@ -148,6 +149,26 @@ def test_knn_approx_recall(spark):
     assert recall >= 0.9
 
 
+@pytest.mark.parametrize("spread, copy_rows", [(10.0, neighbors.COPY_ROWS), (0.3, 1)])
+def test_knn_approx_buckets_hold_the_neighbours_of_larger_tables(spark, monkeypatch, spread, copy_rows):
+    monkeypatch.setattr(neighbors, "COPY_ROWS", copy_rows)
+    rng = np.random.default_rng(5)
+    pts = rng.standard_normal((200, 16))[np.arange(4000) % 200] + spread * rng.standard_normal((4000, 16))
+    pts /= np.linalg.norm(pts, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(pts)], "id long, emb array<double>")
+    exact = np.argsort(-pts @ pts.T, axis=1)[:, :10]
+    found = neighbors.knn_approx(df, 10, rounds=0).collect()
+    assert sum(r.rid in exact[r.qid] for r in found) >= 0.95 * exact.size
+
+
+def test_hash_tables_keep_the_chance_of_sharing_a_bucket():
+    near = np.full(10, 1 - np.arccos(0.8) / np.pi)
+    for n in (2_000, 100_000, 1_000_000, 100_000_000):
+        tables, bits = neighbors.hash_tables(near, n, 0.98)
+        assert 1 - (1 - near[0] ** bits) ** tables >= 0.98
+        assert n < 100_000 or tables * n / 2 ** bits < n / 4
+
+
 def test_dense_index_has_no_gaps(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("k"))
     rows = dense_index(df, [F.col("k").desc()], "idx", partitions=5).collect()
