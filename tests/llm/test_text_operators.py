@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from inkwell.llm import near_duplicates as near
-from inkwell.llm import repeats
+from inkwell.llm import repeats, toxicity
 from inkwell.llm.components import components
 from inkwell.llm.decontamination import benchmark_matches, edit_distance
 from inkwell.llm.licences import PHRASES, licence_notices
@@ -184,6 +184,12 @@ def test_licence_notices(spark):
         assert {s.label for s in r.spans} == ({"apache-2.0"} if r.doc_id == 4 else set())
 
 
+def test_toxicity_trains_on_all_of_8000_texts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda toxic, unlabelled, prior: (len(toxic), len(unlabelled)))
+    docs = spark.range(8000).selectExpr("id AS doc_id", "concat('made-up text ', id) AS text")
+    assert train(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")) == (1, 8000)
+
+
 def test_toxicity_learns_rare_words_and_stems(spark):
     draw = random.Random(6)
     texts, bad = invented_texts(7, 600), []
