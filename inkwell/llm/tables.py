@@ -39,7 +39,8 @@ def split_by_ids(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> tuple[
     first part can hold a few others; join it with ``ids`` to be exact.
     Null ids are never named.
     """
-    codes = F.broadcast(ids.select(_code(ids[key]).alias("_code")).distinct())
-    flagged = rows.withColumn("_code", F.when(F.col(key).isNotNull(), _code(F.col(key))))
-    return (flagged.join(codes, "_code", "left_semi").select(rows.columns),
-            flagged.join(codes, "_code", "left_anti").select(rows.columns))
+    name = "_" + max(rows.columns, key=len)  # longer than any column, so it hides none
+    codes = F.broadcast(ids.select(_code(ids[key]).alias(name)).distinct())
+    flagged = rows.withColumn(name, F.when(F.col(key).isNotNull(), _code(F.col(key))))
+    return (flagged.join(codes, name, "left_semi").select(rows.columns),
+            flagged.join(codes, name, "left_anti").select(rows.columns))
