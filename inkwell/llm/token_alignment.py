@@ -14,6 +14,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ from inkwell.llm.words import pieces_of
 
 # Tokens of the first kind in a stretch, if a unit ends there.
 STRETCH = 256
-BATCH_BYTES = 1 << 20
-MOST_UNITS = 400_000
+BATCH_BYTES = 1 << 19
+MOST_UNITS = 100_000
 # Pairs that make up at least one in so many of the corpus's pairs are broadcast, so there are no more than that.
 COMMON_PAIRS = 1 << 18
 # Neither tokenizer joins a space to what stands before it, unless that is white space too.
@@ -84,8 +85,10 @@ class Tokens:
                     for u, a, b in zip(units, first, second)]
         self.faithful = np.concatenate([self.faithful, faithful])
         for kind, new in enumerate((first, second)):
-            self.ids[kind] = np.concatenate([self.ids[kind], np.concatenate([np.array(ids, np.int32) for ids in new])])
-            self.starts[kind] = np.append(self.starts[kind], self.starts[kind][-1] + np.cumsum(list(map(len, new))))
+            starts = self.starts[kind][-1] + np.cumsum(list(map(len, new)))
+            self.ids[kind] = np.concatenate([self.ids[kind], np.fromiter(
+                chain.from_iterable(new), np.int32, int(starts[-1] - self.starts[kind][-1]))])
+            self.starts[kind] = np.append(self.starts[kind], starts)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The units of all texts, as numbers, and how many each text has.
