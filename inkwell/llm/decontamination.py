@@ -20,9 +20,9 @@ from inkwell.llm.words import NOT_ALPHANUMERIC, pieces_of, shingles, within, wor
 
 # Words of an item for each word that may differ.
 WORDS_PER_ERROR = 6
-# Shorter items say too little to tell a copy from chance.
-LEAST_WORDS = 8
-# Words at the start of a piece that are looked up; every piece has as many.
+# Shorter items must be found word for word.
+LEAST_EDITED = 8
+# Words at the start of a piece that are looked up; only items of fewer words have shorter pieces.
 PROBE = 4
 # Item text held by every task at once; larger benchmarks take several passes.
 ITEM_BYTES = 32 << 20
@@ -52,40 +52,55 @@ def edit_distance(pattern: list[int], text: list[int]) -> tuple[int, int]:
     return best, end
 
 
+def error_budget(words: int) -> int:
+    """How many words of an item of this length may differ."""
+    return words // WORDS_PER_ERROR if words >= LEAST_EDITED else 0
+
+
 class _Items:
-    """Word hashes of benchmark items, and an index of their pieces by first words."""
+    """Word hashes of benchmark items, and indexes of their pieces by first words."""
 
     def __init__(self, ids: list, texts: list[str]) -> None:
         hashes, offsets = word_hashes(pa.array(texts, pa.string()), NOT_ALPHANUMERIC, lower=True)
-        self.ids, self.words, pieces = [], [], []
+        self.ids, self.words = [], []
+        pieces: dict[int, list] = {}
         for item, low, high in zip(ids, offsets[:-1], offsets[1:]):
-            if high - low >= LEAST_WORDS:
-                words = hashes[low:high]
-                bounds = np.linspace(0, len(words), len(words) // WORDS_PER_ERROR + 2).astype(int)
+            if high > low:
+                words, probe = hashes[low:high], min(PROBE, int(high - low))
+                bounds = np.linspace(0, len(words), error_budget(len(words)) + 2).astype(int)
                 for a, b in zip(bounds[:-1], bounds[1:]):
-                    pieces.append((int(shingles(words[a:a + PROBE], PROBE)[0]), len(self.ids), int(a), int(b)))
+                    pieces.setdefault(probe, []).append(
+                        (int(shingles(words[a:a + probe], probe)[0]), len(self.ids), int(a), int(b)))
                 self.ids.append(item)
                 self.words.append(words)
-        pieces.sort()
-        self.probes = np.array([p[0] for p in pieces], np.uint64)
-        self.pieces = [p[1:] for p in pieces]
-        self.coarse = np.zeros(1 << 20, bool)
-        self.coarse[self.probes >> np.uint64(44)] = True
+        # For each number of words looked up: their sorted hashes, a coarse table of these, and the pieces.
+        self.indexes = []
+        for probe, own in pieces.items():
+            own.sort()
+            probes, coarse = np.array([p[0] for p in own], np.uint64), np.zeros(1 << 20, bool)
+            coarse[probes >> np.uint64(44)] = True
+            self.indexes.append((probe, probes, coarse, [p[1:] for p in own]))
 
     def find(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], tuple[int, int, int]]:
         """For (text, item): errors, first word and number of words of its best occurrence."""
-        grams = shingles(words, PROBE)
-        at = np.flatnonzero(self.coarse[grams >> np.uint64(44)] & within(offsets, PROBE, len(grams)))
-        first = np.searchsorted(self.probes, grams[at])
-        last = np.searchsorted(self.probes, grams[at], side="right")
+        found: dict[tuple[int, int], tuple[int, int, int]] = {}
+        for index in self.indexes:
+            self._find(words, offsets, found, *index)
+        return found
+
+    def _find(self, words: np.ndarray, offsets: np.ndarray, found: dict, probe: int, probes: np.ndarray,
+              coarse: np.ndarray, pieces: list[tuple[int, int, int]]) -> None:
+        grams = shingles(words, probe)
+        at = np.flatnonzero(coarse[grams >> np.uint64(44)] & within(offsets, probe, len(grams)))
+        first = np.searchsorted(probes, grams[at])
+        last = np.searchsorted(probes, grams[at], side="right")
         at, first, last = at[last > first], first[last > first], last[last > first]
         doc = np.searchsorted(offsets, at, side="right") - 1
-        found: dict[tuple[int, int], tuple[int, int, int]] = {}
         checked: dict[tuple[int, int], int] = {}
         for place, d, low, high in zip(at.tolist(), doc.tolist(), first.tolist(), last.tolist()):
-            for item, a, b in self.pieces[low:high]:
+            for item, a, b in pieces[low:high]:
                 own = self.words[item]
-                budget = len(own) // WORDS_PER_ERROR
+                budget = error_budget(len(own))
                 # Pieces of one occurrence need one alignment.
                 if checked.get((d, item)) == place - a \
                         or place - a + b > offsets[d + 1] or not np.array_equal(words[place:place + b - a], own[a:b]):
@@ -97,7 +112,6 @@ class _Items:
                 if errors <= budget and errors < found.get((d, item), (budget + 1,))[0]:
                     length = edit_distance(own[::-1].tolist(), text[:end][::-1])[1]
                     found[d, item] = (errors, start + end - length - int(offsets[d]), length)
-        return found
 
 
 def _search(items: _Items):
@@ -121,11 +135,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     integers) and ``text``.  Words are runs of letters, digits and non-ASCII
     characters, without regard to A-Z's case.  An item matches if its words
     stand in the document with at most one in ``WORDS_PER_ERROR`` inserted, left out
-    or replaced.  Returns a row for each pair: ``doc_id``, ``item_id``, and of the best
+    or replaced; items of fewer than ``LEAST_EDITED`` words match only word for word.  Returns a row for each pair: ``doc_id``, ``item_id``, and of the best
     occurrence ``errors``, ``first_word`` (from 0) and ``n_words``.
 
-    Items of fewer than ``LEAST_WORDS`` words, null ones included, match
-    nothing, nor do null or empty documents.  Repeated rows match each by
+    Items without words, null ones included, match nothing, nor do null or empty
+    documents.  Repeated rows match each by
     itself.  The items go to every task, at most ``ITEM_BYTES`` of them in a pass.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text IS NOT NULL")

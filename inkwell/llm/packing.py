@@ -30,8 +30,8 @@ from inkwell.llm.words import cut, pieces_of
 GROUP_PIECES = 20_000
 # A sequence this full takes no part in further rounds.
 FULL = 0.995
-# Of the emptiest sequences, so many give pieces to others in the local search.
-SEARCHED_BINS = 16
+# A further round of mixing underfull sequences pays if the last one saved one in so many.
+WORTHWHILE = 1000
 MOST_CACHED = 600_000
 # Bytes of text that a task encodes at a time.
 ENCODED_BYTES = 2 << 20
@@ -50,7 +50,7 @@ class _WordTokens:
         self.tokenizer = Tokenizer.from_str(definition)
         # How the vocabulary writes the letters beyond ASCII, whose bytes it merges.
         self.letters = {chr(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(c))[0][0]
-                        for c in range(0xC0, 0x130) if chr(c).isalpha()}
+                        for c in range(0x80, 0x130) if chr(c).isalpha()}
         # Only if that holds for a few words are words looked up directly.
         self.by_word = True
         tests = ["the", "\u00c9t\u00e9", "stra\u00dfe", "ni\u00f1os", "\u010de\u0161tina"]
@@ -209,7 +209,7 @@ def pack(sizes: np.ndarray, capacity: int) -> np.ndarray:
         trial, source = bins.copy(), int(fill.argmin())
         # The emptiest bin gives first; if it can't, another one makes room in a fuller one.
         while fill[source] and any(_step(sizes, trial, fill, capacity, int(giver))
-                                   for giver in np.argsort(fill, kind="stable")[:SEARCHED_BINS]):
+                                   for giver in np.argsort(fill, kind="stable") if fill[giver] < capacity):
             source = int(fill.argmin())
         if fill[source]:
             break
@@ -258,20 +258,22 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int =
     pieces = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         _tokenize(definition, length, end_id), _PIECES), "token-pieces")
     left, done, round_ = pieces, [], 0
-    count = left.count()
+    count, before = left.count(), None
     while True:
         groups = max(1, -(-count // GROUP_PIECES))
         group = F.pmod(F.xxhash64("doc_id", "piece", F.lit(round_)), F.lit(groups))
         placed = stored(left.withColumn("group", group).groupBy("group").applyInArrow(
             _place(length, round_), f"{_PIECES}, sequence_id long, offset long, fill long"), "placed")
         underfull = placed.where(F.col("fill") < FULL * length)
-        rest = underfull.count() if groups > 1 else 0
-        # If most pieces are in underfull sequences, they are too long to share one.
-        if not rest or 2 * rest > count:
+        rest, sequences, used = placed.agg(
+            F.count_if(F.col("fill") < FULL * length), F.count_if((F.col("fill") < FULL * length) & (F.col("offset") == 0)),
+            F.count_if(F.col("offset") == 0)).first()
+        # What was left before took ``before`` sequences.
+        if groups == 1 or not rest or before is not None and (before - used) * WORTHWHILE < before:
             done.append(placed)
             break
         done.append(placed.where(F.col("fill") >= FULL * length))
-        left, count, round_ = underfull.select(pieces.columns), rest, round_ + 1
+        left, count, before, round_ = underfull.select(pieces.columns), rest, sequences, round_ + 1
     out = done[0]
     for more in done[1:]:
         out = out.union(more)

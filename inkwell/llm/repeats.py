@@ -27,7 +27,8 @@ from inkwell.llm.words import pieces_of, shingles, within, word_hashes
 # Text whose blocks make the index of one task, and whose passages one task compares.
 INDEX_BYTES = 16 << 20
 PASSAGE_BYTES = 64 << 20
-MOST_PARTS = 1 << 15
+# Of larger corpora, a task takes several parts in turn.
+MOST_TASKS = 1 << 15
 
 _BLOCKS, _OWN, _ROLLING = range(3)
 _PACKED = "part int, kind int, first_id long, docs binary, counts binary, hashes binary, starts binary"
@@ -36,7 +37,7 @@ _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 def _halves(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The part that a hash is dealt to, and the other 32 bits, which tell hashes of a part apart."""
-    return ((hashes.astype(np.uint32)) % np.uint32(parts)).astype(np.uint16), (hashes >> np.uint64(32)).astype(np.uint32)
+    return hashes.astype(np.uint32) % np.uint32(parts), (hashes >> np.uint64(32)).astype(np.uint32)
 
 
 def _packed(kind: int, part: np.ndarray, values: np.ndarray, doc: np.ndarray, ids: np.ndarray,
@@ -140,7 +141,7 @@ def _passages(window: int, parts: int, passage_parts: int):
             near = total[window - block + 1:] > total[:-(window - block + 1)]
             at = np.flatnonzero(near[:len(whole)] & within(offsets, window, len(whole)))
             doc = np.repeat(np.arange(len(ids)), np.diff(offsets))[at]
-            share = (whole[at] % np.uint64(passage_parts)).astype(np.uint16)
+            share = (whole[at] % np.uint64(passage_parts)).astype(np.uint32)
             yield pa.RecordBatch.from_pylist(
                 list(_packed(0, share, whole[at], doc, ids, at - offsets[doc])), _PACKED_ARROW)
     return run
@@ -204,11 +205,11 @@ def cut_words(text: str, starts: np.ndarray, window: int) -> tuple[str, int, int
     return b"".join([*kept, data[at:]]).decode(), len(spans), int(gone.sum())
 
 
-def _apply(window: int):
+def _apply(window: int, passages: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces_of(batches, "text"):
             texts, counts, removed = [], [], []
-            for text, starts in zip(batch.column("text").to_pylist(), batch.column("_starts").to_pylist()):
+            for text, starts in zip(batch.column("text").to_pylist(), batch.column(passages).to_pylist()):
                 if starts:
                     text, count, gone = cut_words(text, np.frombuffer(b"".join(starts), np.int32), window)
                 else:
@@ -216,7 +217,7 @@ def _apply(window: int):
                 texts.append(text)
                 counts.append(count)
                 removed.append(gone)
-            names = [name for name in batch.schema.names if name != "_starts"]
+            names = [name for name in batch.schema.names if name != passages]
             columns = {name: batch.column(name) for name in names} | {
                 "text": pa.array(texts, pa.string()), "n_words": pa.array(counts, pa.int64()),
                 "n_removed": pa.array(removed, pa.int64())}
@@ -244,30 +245,30 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     docs = docs.drop("n_words", "n_removed")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = min(MOST_PARTS, total // INDEX_BYTES + 8)
-    passage_parts = min(MOST_PARTS, total // PASSAGE_BYTES + 8)
+    parts, passage_parts = total // INDEX_BYTES + 8, total // PASSAGE_BYTES + 8
 
     anchors = (texts.mapInArrow(_anchors(window, parts), _PACKED).select("part", "kind", "docs", "counts", "hashes")
-               .repartition(parts, "part").sortWithinPartitions("part", "kind")
+               .repartition(min(parts, MOST_TASKS), "part").sortWithinPartitions("part", "kind")
                .mapInArrow(_hits, "doc_id long, anchor long"))
     hits = stored(anchors.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")), "repeated-blocks")
     no_hash, no_text = F.lit(None).cast("long"), F.lit(None).cast("string")
     both = hits.select("doc_id", no_hash.alias("text_hash"), no_text.alias("text"), "anchors").unionByName(
         split_by_ids(texts, hits)[0].select("doc_id", F.xxhash64("text").alias("text_hash"), "text",
                                             F.lit(None).cast("array<long>").alias("anchors")))
-    passages = (both.repartitionByRange(passage_parts, "doc_id").sortWithinPartitions("doc_id", "text_hash")
+    passages = (both.repartitionByRange(min(passage_parts, MOST_TASKS), "doc_id").sortWithinPartitions("doc_id", "text_hash")
                 .withColumn("text_hash", F.coalesce("text_hash", F.lit(0)))
                 .mapInArrow(_passages(window, parts, passage_parts), _PACKED)
-                .drop("kind").repartition(passage_parts, "part").sortWithinPartitions("part", "first_id"))
+                .drop("kind").repartition(min(passage_parts, MOST_TASKS), "part").sortWithinPartitions("part", "first_id"))
     gone = stored(passages.mapInArrow(_seen_before, "doc_id long, text_hash long, starts binary")
-                  .groupBy("doc_id", "text_hash").agg(F.collect_list("starts").alias("_starts")), "repeated-passages")
+                  .groupBy("doc_id", "text_hash").agg(F.collect_list("starts").alias("starts")), "repeated-passages")
     touched, others = split_by_ids(docs, gone)
-    touched = touched.join(gone.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"}),
-                           (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    everything = touched.select(*docs.columns, "_starts").unionByName(
-        others.withColumn("_starts", F.lit(None).cast("array<binary>")))
+    own_id, own_hash, passages = (max(docs.columns, key=len) + end for end in ("_id", "_hash", "_starts"))
+    touched = touched.join(gone.toDF(own_id, own_hash, passages),
+                           (F.col("doc_id") == F.col(own_id)) & (F.xxhash64("text") == F.col(own_hash)), "left")
+    everything = touched.select(*docs.columns, passages).unionByName(
+        others.withColumn(passages, F.lit(None).cast("array<binary>")))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return everything.mapInArrow(_apply(window), f"{schema}, n_words long, n_removed long")
+    return everything.mapInArrow(_apply(window, passages), f"{schema}, n_words long, n_removed long")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

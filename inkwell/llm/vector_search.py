@@ -20,6 +20,8 @@ from inkwell.llm.tables import stored, table
 
 # Vectors that the partitions are learnt from, whatever the input.
 SAMPLE = 8192
+# There are at least 32 partitions, and so many that none need hold more than about this.
+PART_VECTORS = 1 << 15
 NEIGHBOURS = 10
 HIDDEN = 128
 # Share of true neighbours within the sample that the visited partitions must hold.
@@ -151,14 +153,18 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
 
 
-def _assign(router: Router, visited: int):
+def _assign(router: Router, visited: int, sizes: np.ndarray | None = None, least: int = 0):
+    """The likeliest ``visited`` partitions of each vector, and further ones until their ``sizes`` add up to ``least``."""
     def run(batches):
         for batch in batches:
             if batch.num_rows:
-                rates = router.rate(_matrix(batch.column("vector")))
-                parts = np.argsort(-rates, 1, kind="stable")[:, :visited].astype(np.int32)
+                parts = np.argsort(-router.rate(_matrix(batch.column("vector"))), 1, kind="stable").astype(np.int32)
+                needed = np.full(len(parts), visited)
+                if sizes is not None:
+                    needed = np.maximum(needed, (np.cumsum(sizes[parts], 1) < least).sum(1) + 1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("vec_id"), batch.column("vector"), pa.array(list(parts), pa.list_(pa.int32()))],
+                    [batch.column("vec_id"), batch.column("vector"),
+                     pa.array([own[:n] for own, n in zip(parts, needed)], pa.list_(pa.int32()))],
                     ["vec_id", "vector", "parts"])
     return run
 
@@ -182,7 +188,7 @@ def _nearest(k: int):
     return run
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, parts: int = 32) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, parts: int | None = None) -> DataFrame:
     """Find about the ``k`` nearest rows of ``vectors`` to every row of ``queries``.
 
     Both have ``vec_id`` (integer) and ``embedding`` (an array of numbers); a query
@@ -192,9 +198,10 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, parts:
 
     Rows take no part if the id or vector is null, or the vector is zero, holds a
     null or non-finite component, or has another length than most.  Rows that
-    repeat an id count once, with any one of their vectors.  The partitions (a power of two)
-    are learnt from about ``SAMPLE`` vectors, and queries visit as many as the sample's
-    neighbours need, so recall is alike at every size.
+    repeat an id count once, with any one of their vectors.  The partitions (``parts``, a power
+    of two; more for larger tables by default) are learnt from about ``SAMPLE`` vectors.
+    Queries visit as many as the sample's neighbours need, so recall is alike at every
+    size, and further ones until these hold ``k`` other vectors.
     """
     def usable(rows: DataFrame) -> DataFrame:
         vector = F.col("embedding").cast("array<double>")
@@ -209,6 +216,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, parts:
     everything = everything.where(F.size("vector") == count["size"])
     share = min(1.0, SAMPLE / count["count"])
     sample = everything.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < int(share * (1 << 20))).toArrow()
+    if parts is None:
+        parts = 1 << max(5, (count["count"] // PART_VECTORS).bit_length())
     while parts > 1 and parts * 16 > sample.num_rows:
         parts //= 2
     if sample.num_rows > 1:
@@ -218,8 +227,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, parts:
     placed = "vec_id long, vector array<double>, parts array<int>"
     index = stored(everything.mapInArrow(_assign(router, 1), placed)
                    .select("vec_id", "vector", F.col("parts")[0].alias("part")), "vector-index")
+    sizes = np.zeros(parts, np.int64)
+    for part, size in index.groupBy("part").count().collect():
+        sizes[part] = size
     asked = stored(usable(queries).where(F.size("vector") == count["size"])
-                   .mapInArrow(_assign(router, router.visited), placed)
+                   .mapInArrow(_assign(router, router.visited, sizes, k + 1), placed)
                    .select("vec_id", "vector", F.explode("parts").alias("part")), "vector-queries")
     # Large partitions and query sets meet block by block.
     split = lambda rows, most, name: rows.groupBy("part").agg(F.ceil(F.count("*") / most).cast("int").alias(name))

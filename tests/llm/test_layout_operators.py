@@ -60,6 +60,26 @@ def test_packing_is_exact_and_tight(spark):
     assert len(sequences) <= 1.02 * sum(r.length for r in found) / 128
 
 
+def test_words_of_latin_letters_get_the_ids_of_the_tokenizer():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path) as file:
+        known = packing._WordTokens(file.read())
+    letters = [chr(c) for c in range(0x21, 0x130) if not chr(c).isspace()]
+    words = [form.format(letter) for letter in letters for form in ("{}", "n{}", "{}m", "a{}b", "{0}{0}", "Ni\u00f1{}s")]
+    assert known.by_word
+    assert known.word_ids(words) == [e.ids for e in Tokenizer.from_file(path).encode_batch(words, add_special_tokens=False)]
+
+
+def test_underfull_sequences_of_all_groups_are_mixed(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 20)
+    # Invented texts of which few fit together: most sequences of a small group stay underfull.
+    draw = random.Random(13)
+    docs = spark.createDataFrame([(i, "x " * draw.randint(30, 98)) for i in range(300)], "doc_id long, text string")
+    found = packing.pack_documents(docs, length=100).collect()
+    sizes = np.array([r.length for r in found])
+    assert len({r.sequence_id for r in found}) <= 1.05 * (packing.pack(sizes, 100).max() + 1)
+
+
 def test_local_search_empties_bins():
     # Best fit needs four bins here; three hold everything.
     sizes = np.array([44, 24, 24, 22, 21, 17, 8, 8, 6, 6])
@@ -129,6 +149,10 @@ def test_vector_search_recall_and_ties(spark):
         assert all(score == pytest.approx(distance[v], abs=1e-12) for v, score in ranked)
         hits += len({v for v, _ in ranked} & set(np.argsort(distance, kind="stable")[:10].tolist()))
     assert hits >= 0.9 * 10 * len(near)
+    # A cluster of its own with fewer rows than asked for.
+    lone = spark.createDataFrame([(9000 + i, [500.0 + i] * 16) for i in range(0, 8, 2)], "vec_id long, embedding array<double>")
+    ranks = vector_search.nearest_vectors(table.union(lone), lone).groupBy("query_id").count().collect()
+    assert [r["count"] for r in ranks] == [10] * 4
     few = vector_search.nearest_vectors(table.where("vec_id < 3"), table.where("vec_id = 0")).collect()
     assert sorted(r["rank"] for r in few) == [1, 2]
     assert vector_search.nearest_vectors(table.limit(0), table.limit(0)).count() == 0

@@ -16,7 +16,7 @@ from inkwell.llm.quality import site_quality, train as train_quality
 from inkwell.llm.toxicity import toxicity_scores, train
 from inkwell.llm.words import word_hashes
 
-SCHEMA = "doc_id long, text string, n_words string, score string"
+SCHEMA = "doc_id long, text string, n_words string, score string, _code string, _starts string, _id long, _hash long"
 ODD = [(None, "a row without an id"), (900, None), (901, ""), (902, " \n\t"), (903, "one"), (904, "ONE"),
        (905, "café　x é"), (905, "café　x é"), (906, "w " * 30_000)]
 
@@ -40,7 +40,7 @@ def invented_texts(seed, count=120):
 
 def documents(spark, seed=1):
     rows = [(i, t) for i, t in enumerate(invented_texts(seed))] + ODD
-    return rows, spark.createDataFrame([(i, t, "own", "own") for i, t in rows], SCHEMA).repartition(5)
+    return rows, spark.createDataFrame([(i, t, "own", "own", "own", "own", 1, 2) for i, t in rows], SCHEMA).repartition(5)
 
 
 def empty(spark):
@@ -124,7 +124,7 @@ def test_remove_repeats(spark, window):
     for r in found:
         if r.doc_id is not None:
             assert (r.n_words, r.n_removed, (r.text or "").encode().split()) == expected[r.doc_id]
-            assert r.score == "own" and (r.text is None) == (r.doc_id == 900)
+            assert (r.score, r._code, r._starts, r._id, r._hash) == ("own", "own", "own", 1, 2) and (r.text is None) == (r.doc_id == 900)
     assert repeats.remove_repeats(empty(spark)).count() == 0
 
 
@@ -162,10 +162,11 @@ def test_benchmark_matches(spark):
     edited = items[1].split()
     edited[2], edited[9] = "other", "another"
     docs = [(1, "before " + items[0].upper() + " after"), (2, "x y " + " ".join(edited)), (3, "nothing to see here"),
-            (4, " ".join(items[2].split()[::2])), (5, None), (6, ""), (1, items[0])]
-    bench = spark.createDataFrame([*enumerate(items), (90, None), (91, "too short"), (None, items[0])], "item_id long, text string")
+            (4, " ".join(items[2].split()[::2])), (5, None), (6, ""), (1, items[0]),
+            (7, "a Short, one"), (8, "short an one, qed")]
+    bench = spark.createDataFrame([*enumerate(items), (90, None), (91, "never said"), (92, "short one"), (93, "QED"), (None, items[0])], "item_id long, text string")
     found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), bench).where("item_id IS NOT NULL").collect()
-    assert sorted((r.doc_id, r.item_id, r.errors, r.first_word) for r in found) == [(1, 0, 0, 0), (1, 0, 0, 1), (2, 1, 2, 2)]
+    assert sorted((r.doc_id, r.item_id, r.errors, r.first_word) for r in found) == [(1, 0, 0, 0), (1, 0, 0, 1), (2, 1, 2, 2), (7, 92, 0, 1), (8, 93, 0, 3)]
     assert benchmark_matches(empty(spark), bench).count() == 0
     assert benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), bench.limit(0)).count() == 0
 
