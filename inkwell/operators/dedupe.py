@@ -29,10 +29,14 @@ def latest_per_id(df: DataFrame, id_col: str = "id",
               .select(id_col, "_r.*"))
 
 
-def first_delivery(df: DataFrame, key: str, arrival: str = "received_at") -> DataFrame:
-    """One row per ``key``: the earliest arrival (a redelivery arrives later);
-    a hash of the row breaks ties so the choice never depends on partitioning."""
+# Of copies of one row that differ, the first in this order counts, nulls last.
+EDIT_ORDER = ["received_at", "edited_at", "user_id", "manga_id", "action"]
+UPDATE_ORDER = ["received_at", "updated_at", "manga_id", "translated_language", "chapter_id"]
+
+
+def first_delivery(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """One row per ``key``: the first in the given order of columns, nulls last."""
     cols = [c for c in df.columns if c != key]
-    order = F.struct(F.col(arrival).alias("a"), F.xxhash64(*cols).alias("h"))
-    return (df.groupBy(key).agg(F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("_r"))
+    place = F.struct(*[part for c in order for part in (F.col(c).isNull().alias(f"{c}_null"), F.col(c))])
+    return (df.groupBy(key).agg(F.min_by(F.struct(*[F.col(c) for c in cols]), place).alias("_r"))
               .select(key, "_r.*"))

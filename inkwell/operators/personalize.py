@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from inkwell.functions import vectors as V
 from inkwell.functions.text import search_relevance
-from inkwell.operators.dedupe import first_delivery
+from inkwell.operators.dedupe import EDIT_ORDER, UPDATE_ORDER, first_delivery
 from inkwell.operators.catalog import tag_structs
 from inkwell.session import ship_package
 
@@ -21,7 +21,12 @@ def library_state(edits: DataFrame) -> DataFrame:
     after its last remove.  Redelivered edit ids count once.  One shuffle by
     (user, item): the windows share its partitioning and need no ordering.
     """
-    e = first_delivery(edits, "edit_id").withColumn("_k", F.struct("edited_at", "edit_id"))
+    return current_library(first_delivery(edits, "edit_id", EDIT_ORDER))
+
+
+def current_library(edits: DataFrame) -> DataFrame:
+    """``library_state`` of edits that are listed once each."""
+    e = edits.withColumn("_k", F.struct("edited_at", "edit_id"))
     pair = Window.partitionBy("user_id", "manga_id")
     e = (e.withColumn("_last", F.max_by("action", "_k").over(pair))
           .withColumn("_rm", F.max(F.when(F.col("action") == "remove", F.col("_k"))).over(pair)))
@@ -145,55 +150,60 @@ SNAPSHOT_SCHEMA = T.StructType([
 
 def counted_updates(updates: DataFrame, lang: str = "en") -> DataFrame:
     """Redeliveries removed, only updates translated to ``lang``."""
-    return (first_delivery(updates, "update_id")
+    return (first_delivery(updates, "update_id", UPDATE_ORDER)
                    .where(F.col("translated_language") == lang)
                    .select("manga_id", "updated_at"))
 
 
-def _top_n(df: DataFrame, keys: list[str], n: int) -> DataFrame:
+def latest_items(df: DataFrame, keys: list[str], n: int) -> DataFrame:
     """Per key group: each item's latest ``ts``, then the n latest items (ties by id)."""
     best = df.groupBy(*keys, "manga_id").agg(F.max("ts").alias("ts"))
     w = Window.partitionBy(*keys).orderBy(F.col("ts").desc(), F.col("manga_id"))
     return best.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_r")
 
 
-def _bucket(ts: Column, minutes: int) -> Column:
-    return F.window(ts, f"{minutes} minutes")["start"]
+def bucket_lists(counted: DataFrame, n: int, minutes: int = 5) -> DataFrame:
+    """``(bucket_start, manga_id, ts, day)``: the n items last updated inside each bucket.
 
+    No other item can enter later snapshots from a bucket.
+    """
+    start = F.window("updated_at", f"{minutes} minutes")["start"]
+    rows = counted.select(start.alias("bucket_start"), "manga_id", F.col("updated_at").alias("ts"))
+    return latest_items(rows, ["bucket_start"], n).withColumn("day", F.to_date("bucket_start"))
 
-def feed_snapshots(updates: DataFrame, n: int = 100, minutes: int = 5, lang: str = "en") -> DataFrame:
-    """``(bucket_start, rank, manga_id, last_update)``: for every bucket with a
-    counted update, the n items with the latest update before its end.
 
-    Per bucket only the n items last updated inside it can enter later
-    snapshots from it, so each bucket is first cut to a local top-n
-    (partial aggregation, then a per-bucket limit).  Days are processed in
-    parallel: a day's first snapshot needs only the local lists of earlier
-    days (n rows per day), and inside a day each bucket's snapshot is the
-    top-n of its local list and the previous snapshot.
-    """
-    c = counted_updates(updates, lang)
-    per = (c.withColumn("bucket_start", _bucket(F.col("updated_at"), minutes))
-            .groupBy("bucket_start", "manga_id").agg(F.max("updated_at").alias("ts")))
-    wb = Window.partitionBy("bucket_start").orderBy(F.col("ts").desc(), F.col("manga_id"))
-    local = (per.withColumn("_r", F.row_number().over(wb)).where(F.col("_r") <= n)
-                .drop("_r").withColumn("day", F.to_date("bucket_start")))
-    # Closing lists: the top-n items (latest update each) of every day and month.
-    day_items = _top_n(local.select("day", "manga_id", "ts"), ["day"], n)
-    day_items = day_items.withColumn("month", F.trunc("day", "month"))
-    month_items = _top_n(day_items.select("month", "manga_id", "ts"), ["month"], n)
+def starting_lists(day_items: DataFrame, n: int) -> DataFrame:
+    """The n items latest updated before each day, from every day's n latest (``day``, ``manga_id``, ``ts``)."""
+    day_items = day_items.select("day", F.trunc("day", "month").alias("month"), "manga_id", "ts")
+    month_items = latest_items(day_items, ["month"], n)
     months = day_items.select("month").distinct()
     # A month starts from the closing lists of earlier months (months² · n rows) ...
-    m_start = _top_n(months.alias("a").join(month_items.alias("b"), F.col("b.month") < F.col("a.month"))
-                     .select(F.col("a.month").alias("month"), "b.manga_id", "b.ts"), ["month"], n)
+    m_start = latest_items(months.alias("a").join(month_items.alias("b"), F.col("b.month") < F.col("a.month"))
+                           .select(F.col("a.month").alias("month"), "b.manga_id", "b.ts"), ["month"], n)
     # ... and a day from its month's start plus earlier days of that month.
     days = day_items.select("day", "month").distinct()
     earlier = (days.alias("a").join(day_items.alias("b"),
                                     (F.col("a.month") == F.col("b.month")) & (F.col("b.day") < F.col("a.day")))
                    .select(F.col("a.day").alias("day"), "b.manga_id", "b.ts"))
     carried = days.join(m_start, "month").select("day", "manga_id", "ts")
-    start = _top_n(earlier.unionByName(carried), ["day"], n)
-    ship_package(updates.sparkSession)
+    return latest_items(earlier.unionByName(carried), ["day"], n)
+
+
+def feed_snapshots(updates: DataFrame, n: int = 100, minutes: int = 5, lang: str = "en") -> DataFrame:
+    """``(bucket_start, rank, manga_id, last_update)``: for every bucket with a
+    counted update, the n items with the latest update before its end.
+
+    Days are processed in parallel: a day's first snapshot needs only the n
+    latest items of earlier days, and inside a day each bucket's snapshot is the
+    top-n of its local list and the previous snapshot.
+    """
+    local = bucket_lists(counted_updates(updates, lang), n, minutes)
+    return day_snapshots(local, starting_lists(latest_items(local, ["day"], n), n), n)
+
+
+def day_snapshots(local: DataFrame, start: DataFrame, n: int) -> DataFrame:
+    """The snapshots of all days in ``local``, from their bucket lists and starting lists."""
+    ship_package(local.sparkSession)
 
     def run_day(local_pdf, start_pdf):
         import pandas as pd

@@ -35,7 +35,7 @@ LIBRARY_CTE = """lib AS (
     SELECT *, arg_max(action, (edited_at, edit_id)) OVER p AS last_action,
            max(CASE WHEN action = 'remove' THEN (edited_at, edit_id) END) OVER p AS last_rm
     FROM (SELECT DISTINCT ON (edit_id) * FROM library_edits
-          ORDER BY edit_id, received_at, hash(user_id, manga_id, action, edited_at))
+          ORDER BY edit_id, received_at, edited_at, user_id, manga_id, action)
     WINDOW p AS (PARTITION BY user_id, manga_id))
   WHERE last_action = 'add'
   QUALIFY row_number() OVER (PARTITION BY user_id, manga_id
@@ -172,7 +172,7 @@ def feed_snapshots_stream(spark: SparkSession, data_dir: str, n: int = 100) -> D
 FEED_SNAPSHOTS_SQL = """
 WITH c AS (SELECT manga_id, updated_at FROM (
              SELECT DISTINCT ON (update_id) * FROM manga_updates
-             ORDER BY update_id, received_at, hash(manga_id, chapter_id, translated_language, updated_at))
+             ORDER BY update_id, received_at, updated_at, manga_id, translated_language, chapter_id)
            WHERE translated_language = 'en'),
 b AS (SELECT DISTINCT time_bucket(INTERVAL '5 minutes', updated_at AT TIME ZONE 'UTC') AS bucket_start FROM c),
 last AS (SELECT b.bucket_start, c.manga_id, max(c.updated_at) AS last_update

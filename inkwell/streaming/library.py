@@ -1,89 +1,53 @@
 """Keep every user's library current from the stream of library edits.
 
-State per (user, item) is small and idempotent: the latest edit, the latest
-remove and the adds after that remove.  Applying the same edit twice leaves
-it unchanged, so redelivered edits count once without a global set of seen
-ids, and late edits are merged in event-time order instead of being dropped.
-The state lives in the query's checkpoint, so a stopped query resumes where
-it left off.  Each micro-batch writes the changed entries under its batch
-id (overwritten on a retry); the library table is the latest change per
-entry that is still in the library.
+The stream first settles which copy of a redelivered edit counts, by state per
+edit id.  Each micro-batch logs the edits that it changes under its batch id
+(overwritten on a retry), then rebuilds the libraries of the buckets of users
+whose edits changed, from the log of these buckets, and replaces these parts of
+the library table.  Late edits thus take their place in the order of their event
+times, removed entries leave the table, and a restart resumes at the next batch.
 """
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from inkwell.session import ship_package
 
-STATE = T.StructType([
-    T.StructField("last_us", T.LongType()), T.StructField("last_id", T.LongType()),
-    T.StructField("last_action", T.StringType()),
-    T.StructField("rm_us", T.LongType()), T.StructField("rm_id", T.LongType()),
-    T.StructField("adds", T.StringType()),
-])
+from inkwell.operators.dedupe import EDIT_ORDER
+from inkwell.operators.personalize import current_library
+from inkwell.streaming.deliveries import counted_copies
+from inkwell.streaming.parts import read_parts, replace_parts
 
-CHANGES = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("manga_id", T.StringType()),
-    T.StructField("in_library", T.BooleanType()), T.StructField("added_us", T.LongType()),
-])
+LIBRARY = "user_id bigint, manga_id string, added timestamp, bucket int"
 
 
-def _update(key, batches, state):
-    if state.exists:
-        last_us, last_id, last_action, rm_us, rm_id, adds = state.get
-        adds = [tuple(a) for a in json.loads(adds)]
-    else:
-        last_us = last_id = rm_us = rm_id = None
-        last_action = None
-        adds = []
-    for pdf in batches:
-        for e_us, e_id, act in zip(pdf["edited_us"], pdf["edit_id"], pdf["action"]):
-            k = (int(e_us), int(e_id))
-            if last_us is None or k > (last_us, last_id):
-                last_us, last_id, last_action = k[0], k[1], act
-            if act == "remove":
-                if rm_us is None or k > (rm_us, rm_id):
-                    rm_us, rm_id = k
-            elif act == "add" and k not in adds:
-                adds.append(k)
-    if rm_us is not None:
-        adds = [a for a in adds if a > (rm_us, rm_id)]
-    adds.sort()
-    state.update((last_us, last_id, last_action, rm_us, rm_id, json.dumps(adds)))
-    inside = last_action == "add" and len(adds) > 0
-    yield pd.DataFrame({"user_id": [key[0]], "manga_id": [key[1]], "in_library": [inside],
-                        "added_us": [adds[0][0] if inside else None]})
+def start_library_stream(edits: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, buckets: int = 32):
+    """Start the query that keeps the library table in ``out_dir``; returns the ``StreamingQuery``.
 
-
-def start_library_stream(edits: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    """Start the stateful query; returns the ``StreamingQuery``."""
-    ship_package(edits.sparkSession)
-    e = edits.select("user_id", "manga_id", "action", "edit_id",
-                     F.unix_micros("edited_at").alias("edited_us"))
-    changes = (e.groupBy("user_id", "manga_id")
-                .applyInPandasWithState(_update, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout))
+    ``buckets`` is fixed by the first start; a batch reads and rewrites whole buckets of users.
+    """
+    spark = edits.sparkSession
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-              .write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}"))
-
-    writer = changes.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint) \
-                    .outputMode("update")
+        own = f"{out_dir}/edits/batch_id={batch_id}"
+        batch.withColumn("bucket", bucket).sortWithinPartitions("bucket").write.mode("overwrite").parquet(own)
+        changed = [r[0] for r in spark.read.schema("bucket int").parquet(own).distinct().collect()]
+        if batch_id and not changed:
+            return
+        log = spark.read.parquet(f"{out_dir}/edits").where(F.col("bucket").isin(changed) & (F.col("batch_id") <= batch_id))
+        copies = [c for c in log.columns if c not in ("edit_id", "user_id", "batch_id")]
+        current = (log.groupBy("edit_id", "user_id").agg(F.max_by(F.struct(*copies), F.col("batch_id").cast("long")).alias("copy"))
+                   .select("edit_id", "user_id", "copy.*").where("counts"))
+        replace_parts(current_library(current).withColumn("bucket", bucket),
+                      spark.createDataFrame([(b,) for b in changed], "bucket int"), f"{out_dir}/library")
+
+    changes = counted_copies(edits, "edit_id", EDIT_ORDER, home="user_id")
+    writer = changes.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("update")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_library(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current library from the change log: latest change per entry, kept if in the library."""
-    ch = spark.read.schema(T.StructType([*CHANGES.fields, T.StructField("batch_id", T.LongType())])).parquet(f"{out_dir}/changes")
-    latest = (ch.groupBy("user_id", "manga_id")
-                .agg(F.max_by(F.struct("in_library", "added_us"), "batch_id").alias("c")))
-    return (latest.where(F.col("c.in_library"))
-                  .select("user_id", "manga_id", F.timestamp_micros("c.added_us").alias("added")))
+    """The library table: ``user_id``, ``manga_id`` and ``added``."""
+    return read_parts(spark, LIBRARY, f"{out_dir}/library").drop("bucket")
