@@ -86,6 +86,11 @@ def settled(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def table_dir(spark: SparkSession, name: str) -> str:
+    """The folder of a table that every run of a job adds to."""
+    return f"{_output_root(spark)}/{name}"
+
+
 def stream_dir(spark: SparkSession, name: str, source: str) -> str:
     """The folder of a stream over ``source``: the same at every start, so that it resumes."""
     return f"{_output_root(spark)}/{name}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"

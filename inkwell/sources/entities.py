@@ -1,10 +1,7 @@
 """Entity and table readers with declared schemas.
 
-``read_entities`` reads raw entities as JSON lines or parquet with the
-declared schema of their kind; ``read_table`` reads the catalog's other
-inputs (parquet tables, CSV id lists, JSON record arrays).  ``load`` is the
-convenience used by the jobs: ``<root>/<name>.parquet`` with the declared
-schema when one exists.
+``read_dump`` reads raw entities from the JSON lines that a crawl leaves;
+``read_table`` reads parquet tables, CSV id lists and JSON record arrays, and ``load`` ``<root>/<name>.parquet``, with the declared schema when one exists.
 """
 
 from __future__ import annotations
@@ -16,22 +13,22 @@ from pyspark.sql import types as T
 from inkwell.sources import schemas
 
 
-def read_entities(spark: SparkSession, path: str, kind: str,
-                  fmt: str = "json", schema: T.StructType | None = None,
-                  corrupt_column: str | None = None) -> DataFrame:
-    """Read raw entities of ``kind`` (manga, chapter, scan_group) with a declared schema.
+def read_dump(spark: SparkSession, path: str, kind: str) -> tuple[DataFrame, DataFrame]:
+    """``(entities, rejects)`` of the JSON lines at ``path``, one raw entity of ``kind`` on each.
 
-    For JSON lines, rows that do not parse are kept in ``corrupt_column``
-    (PERMISSIVE mode) when one is named, so a bad line never fails the job.
+    A line counts if it is a JSON object with a text ``id`` and an object
+    ``attributes``; fields of another type than declared are null.  All other lines
+    are rejects, with their ``line`` and a ``reason``, and never stop a job.
     """
-    schema = schema or schemas.TABLES[kind]
-    reader = spark.read.schema(schema)
-    if fmt == "json":
-        if corrupt_column:
-            schema = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType())])
-            reader = spark.read.schema(schema).option("columnNameOfCorruptRecord", corrupt_column)
-        return reader.option("mode", "PERMISSIVE").json(path)
-    return reader.format(fmt).load(path)
+    value = F.try_parse_json("line")
+    field = lambda name: F.schema_of_variant(F.try_variant_get("value", name, "variant"))
+    lines = spark.read.text(path).select(F.col("value").alias("line")).withColumn("value", value)
+    reason = (F.when(F.col("value").isNull(), "not JSON")
+              .when(F.coalesce(field("$.id"), F.lit("")) != "STRING", "no text id")
+              .when(~F.coalesce(field("$.attributes"), F.lit("")).startswith("OBJECT"), "no attributes"))
+    lines = lines.select("line", reason.alias("reason"))
+    entities = lines.where("reason IS NULL").select(F.from_json("line", schemas.TABLES[kind]).alias("entity")).select("entity.*")
+    return entities, lines.where("reason IS NOT NULL")
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet",

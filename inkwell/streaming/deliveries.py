@@ -2,55 +2,26 @@
 
 A row's key names it across deliveries.  If copies differ, the one that arrived
 first counts, and it can turn up in the stream after another.  State per key
-holds the copy that counts; a batch passes on only what changes.
+holds the copy that counts; a batch passes on only keys that it delivers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from inkwell.session import ship_package
-
-
-def _choose(order: list[str], home: int):
-    def run(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        before = best = tuple(state.get) if state.exists else None
-        for rows in batches:
-            for row in rows.itertuples(index=False):
-                copy = tuple(None if pd.isna(v) else v if isinstance(v, str) else int(v) for v in row[1:])
-                if best is None or [(v is None, v) for v in copy] < [(v is None, v) for v in best]:
-                    best = copy
-        if best != before:
-            state.update(best)
-            out = [(key[0], *best, True)]
-            if before is not None and before[home] != best[home]:
-                out.append((key[0], *before, False))
-            yield pd.DataFrame(out, columns=["key", *order, "counts"])
-    return run
 
 
 def counted_copies(rows: DataFrame, key: str, order: list[str], home: str) -> DataFrame:
-    """The changes that each batch makes to the copies that count.
+    """The copy that counts of every ``key`` in a batch of the stream ``rows``.
 
-    Copies with one ``key`` are compared by the columns ``order`` (whole numbers,
-    text or timestamps; nulls last), and the smallest counts.  Returns ``key``,
-    the columns ``order``, and ``counts``: true for a copy that counts from now on
-    and replaces any earlier one with the same ``home``, false for one that no
-    longer counts because the new one has another ``home``.
+    Copies are compared by the columns ``order``, nulls last, and the smallest
+    counts.  Returns ``key``, the columns ``order``, the column ``home`` and
+    ``counts``: true for that copy, and false for every other ``home`` that
+    copies of the key have named, where none of them counts any longer.
     """
-    ship_package(rows.sparkSession)
-    times = {f.name for f in rows.schema if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))}
-    plain = rows.select(key, *[F.unix_micros(F.col(c).cast("timestamp")).alias(c) if c in times else F.col(c) for c in order])
-    copy = T.StructType([T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.StringType) else T.LongType())
-                         for f in plain.schema if f.name != key])
-    plain = plain.select(key, *[F.col(f.name).cast(f.dataType) for f in copy])
-    changes = plain.groupBy(key).applyInPandasWithState(
-        _choose(order, order.index(home)), T.StructType([T.StructField("key", plain.schema[key].dataType), *copy.fields]).add("counts", "boolean"),
-        copy, "update", GroupStateTimeout.NoTimeout)
-    return changes.select(F.col("key").alias(key), *[F.timestamp_micros(c).alias(c) if c in times else F.col(c) for c in order], "counts")
+    parts = [part for c in order for part in (F.col(c).isNull().alias(f"{c}_null"), F.col(c))]
+    chosen = rows.select(key, F.struct(F.struct(*parts).alias("place"), home).alias("copy"), home).groupBy(key).agg(
+        F.min("copy").alias("copy"), F.collect_set(home).alias("homes"))
+    return chosen.select(key, "copy", F.explode("homes").alias("home")).select(
+        key, *[F.col("copy.place").getField(c).alias(c) for c in order if c != home], F.col("home").alias(home),
+        (F.col("home") == F.col("copy").getField(home)).alias("counts"))

@@ -17,7 +17,7 @@ from inkwell.operators.dedupe import UPDATE_ORDER
 from inkwell.operators.personalize import bucket_lists, day_snapshots, latest_items, starting_lists
 from inkwell.session import settled
 from inkwell.streaming.deliveries import counted_copies
-from inkwell.streaming.parts import read_parts, replace_parts
+from inkwell.sources.parts import read_parts, replace_parts
 
 SNAPSHOTS = "bucket_start timestamp, rank int, manga_id string, last_update timestamp, day date"
 LISTS = "manga_id string, ts timestamp, day date"
@@ -43,22 +43,24 @@ def start_feed_stream(updates: DataFrame, out_dir: str, checkpoint: str, n: int
                 F.max_by(F.struct(*copies), F.col("batch_id").cast("long")).alias("copy")).select("copy.*")
             return bucket_lists(rows.where(F.col("counts") & (F.col("translated_language") == lang)), n)
 
-        replace_parts(latest_items(lists_of(touched), ["day"], n), touched, f"{out_dir}/day-lists")
+        local = settled(lists_of(touched), "bucket-lists")
+        replace_parts(latest_items(local, ["day"], n), touched, f"{out_dir}/day-lists")
         starts = settled(starting_lists(read_parts(spark, LISTS, f"{out_dir}/day-lists"), n), "starting-lists")
         stale = touched
         if batch_id:
             known = read_parts(spark, LISTS, f"{out_dir}/starts")
             columns = ["day", "manga_id", "ts"]
             moved = starts.select(columns).exceptAll(known.select(columns)).union(known.select(columns).exceptAll(starts.select(columns)))
-            stale = settled(touched.union(moved.select("day")).distinct(), "stale-days")
+            more = settled(moved.select("day").distinct().join(touched, "day", "left_anti"), "stale-days")
+            if not more.isEmpty():
+                stale, local = touched.union(more), local.unionByName(lists_of(more))
         begin = starts.join(F.broadcast(stale), "day", "left_semi")
-        replace_parts(day_snapshots(lists_of(stale), begin, n).withColumn("day", F.to_date("bucket_start")), stale, f"{out_dir}/snapshots")
+        replace_parts(day_snapshots(local, begin, n).withColumn("day", F.to_date("bucket_start")), stale, f"{out_dir}/snapshots")
         # Last, so that a repeated batch finds the same days.
         replace_parts(begin, stale, f"{out_dir}/starts")
 
-    changes = counted_copies(updates.withColumn("day", F.date_format("updated_at", "yyyy-MM-dd")), "update_id", [*UPDATE_ORDER, "day"], home="day")
-    writer = changes.withColumn("day", F.to_date("day")).writeStream.foreachBatch(sink) \
-        .option("checkpointLocation", checkpoint).outputMode("update")
+    changes = counted_copies(updates.withColumn("day", F.to_date("updated_at")), "update_id", UPDATE_ORDER, home="day")
+    writer = changes.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).outputMode("update")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

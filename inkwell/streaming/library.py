@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from inkwell.operators.dedupe import EDIT_ORDER
 from inkwell.operators.personalize import current_library
 from inkwell.streaming.deliveries import counted_copies
-from inkwell.streaming.parts import read_parts, replace_parts
+from inkwell.sources.parts import read_parts, replace_parts
 
 LIBRARY = "user_id bigint, manga_id string, added timestamp, bucket int"
 
