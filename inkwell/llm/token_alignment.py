@@ -29,7 +29,9 @@ from inkwell.llm.words import pieces_of
 # Tokens of the first kind in a stretch, if a unit ends there.
 STRETCH = 256
 BATCH_BYTES = 1 << 19
-MOST_UNITS = 100_000
+MOST_UNITS = 200_000
+# Units handed to the tokenizers at a time, whose results take far more memory than the ids.
+LEARNT_UNITS = 4096
 # Pairs that make up at least one in so many of the corpus's pairs are broadcast, so there are no more than that.
 COMMON_PAIRS = 1 << 18
 # Neither tokenizer joins a space to what stands before it, unless that is white space too.
@@ -99,8 +101,8 @@ class Tokens:
             self.forget()
         parts = [_UNIT.split(" " + text) if text else [] for text in texts]
         unknown = list({unit: None for own in parts for unit in own if unit not in self.units})
-        if unknown:
-            self.learn(unknown)
+        for at in range(0, len(unknown), LEARNT_UNITS):
+            self.learn(unknown[at:at + LEARNT_UNITS])
         counts = np.array(list(map(len, parts)), np.int64)
         units = np.fromiter((self.units[unit] for own in parts for unit in own), np.int64, int(counts.sum()))
         owner = np.repeat(np.arange(len(texts)), counts)
@@ -170,6 +172,8 @@ _LINK = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int32())])
 
 def _align(byte_level: str, pieces: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core; more threads would each keep memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         key = hash((byte_level, pieces))
         if key not in _loaded:
             _loaded[key] = Tokens(byte_level, pieces)
