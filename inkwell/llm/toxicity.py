@@ -126,6 +126,14 @@ def _descend(rows: list[tuple[np.ndarray, np.ndarray, int]], w: np.ndarray, bias
     return w, bias
 
 
+def _known_places(known: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Where the features that are known stand among the sorted ``known``."""
+    at = np.searchsorted(known, features)
+    inside = at < len(known)
+    at, features = at[inside], features[inside]
+    return at[known[at] == features].astype(np.int32)
+
+
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> Classifier:
     """Minimise the non-negative risk by proximal gradient steps with an L1 penalty.
 
@@ -137,12 +145,12 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) ->
     known, counts = known[counts >= 3], counts[counts >= 3]
     rows, shares = [], []
     for examples in (toxic, unlabelled):
-        features = np.concatenate(examples)
-        row = np.repeat(np.arange(len(examples), dtype=np.int32), [len(x) for x in examples])
-        place = np.minimum(np.searchsorted(known, features), len(known) - 1).astype(np.int32)
-        same = known[place] == features if len(known) else np.zeros(len(features), bool)
-        rows.append((row[same], place[same], len(examples)))
-        shares.append(np.bincount(place[same], minlength=len(known)) / len(examples))
+        # One text at a time, as most features are unknown and never needed together.
+        places = [_known_places(known, x) for x in examples]
+        row = np.repeat(np.arange(len(examples), dtype=np.int32), list(map(len, places)))
+        place = np.concatenate(places)
+        rows.append((row, place, len(examples)))
+        shares.append(np.bincount(place, minlength=len(known)) / len(examples))
     # Features about as common in toxic texts as in all get no weight; leave them out.
     spread = np.sqrt((shares[1] + 1 / len(unlabelled)) * (1 / len(toxic) + 1 / len(unlabelled)))
     telling = np.abs(shares[0] - shares[1]) > 3 * spread
