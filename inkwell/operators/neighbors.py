@@ -171,6 +171,35 @@ def knn(vectors: DataFrame, k: int = 10, metric: str = "cosine", include_self: b
     return merge_topk(block_topk(q, c, k, metric, include_self, block_rows=block_rows), k)
 
 
+def _unseen_kernel(k: int):
+    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(left) and len(right):
+            distances = _distances(np.vstack(left["qv"].to_numpy()), np.vstack(right["rv"].to_numpy()), "cosine")
+            ids = right["rid"].to_numpy()
+            for query, seen, row in zip(left["qid"], left["q_seen"], distances):
+                new = ~np.isin(ids, seen)
+                top = _topk_rows(np.array([query]), ids[new], row[new][None], k, include_self=True)
+                if top is not None:
+                    found.append(pd.DataFrame(dict(zip(("qid", "rid", "distance"), top))))
+        return pd.concat(found) if found else pd.DataFrame({"qid": [], "rid": [], "distance": []})
+    return run
+
+
+def nearest_unseen(queries: DataFrame, corpus: DataFrame, k: int, block_rows: int = 1024) -> DataFrame:
+    """The ``k`` rows of ``corpus`` closest by cosine to each query, but for those it has ``seen``.
+
+    Both sides have ``id`` and ``emb``; ``seen`` is an array of corpus ids.  Seen
+    rows are left out where distances are computed, so long arrays never lengthen
+    the lists.  Returns ``(qid, rank, rid, distance)``.
+    """
+    unit = prepare(queries, "id", "emb", "cosine").join(queries.select("id", "seen"), "id")
+    rows = prepare(corpus, "id", "emb", "cosine").withColumn("seen", F.lit(None).cast("array<string>"))
+    schema = T.StructType([T.StructField("qid", unit.schema["id"].dataType), T.StructField("rid", rows.schema["id"].dataType),
+                           T.StructField("distance", T.DoubleType())])
+    return merge_topk(block_apply(unit, rows, _unseen_kernel(k), schema, block_rows=block_rows, extra=["seen"]), k)
+
+
 def _projection_keys(v: DataFrame, tables: int, bits: int, dim: int, seed: int) -> DataFrame:
     planes = np.random.default_rng(seed).standard_normal((tables * bits, dim))
     weights = 1 << np.arange(bits, dtype=np.int64)
