@@ -15,11 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.llm.tables import table
-from inkwell.llm.words import NOT_ALPHANUMERIC, cut, mix, pieces_of
+from inkwell.llm.words import NOT_ALPHANUMERIC, cut, mix, pieces_of, release_memory
 
 # Examples that the training takes at most, whatever the input.
 MOST_TOXIC = 4096
@@ -154,14 +155,14 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) ->
     # Features about as common in toxic texts as in all get no weight; leave them out.
     spread = np.sqrt((shares[1] + 1 / len(unlabelled)) * (1 / len(toxic) + 1 / len(unlabelled)))
     telling = np.abs(shares[0] - shares[1]) > 3 * spread
-    column = np.cumsum(telling) - 1
+    column = np.cumsum(telling, dtype=np.int32) - np.int32(1)
     rows = [(row[telling[place]], column[place[telling[place]]], n) for row, place, n in rows]
     chosen = known[telling]
     strength = PENALTY * prior / math.sqrt(len(toxic))
     w, bias = _descend(rows, np.zeros(len(chosen)), math.log(prior / (1 - prior)), prior, strength)
     # The penalty has picked the features; with less of it, their weights reach full size.
     picked = w != 0
-    column = np.cumsum(picked) - 1
+    column = np.cumsum(picked, dtype=np.int32) - np.int32(1)
     rows = [(row[picked[place]], column[place[picked[place]]], n) for row, place, n in rows]
     w, bias = _descend(rows, w[picked], bias, prior, strength * SECOND_PENALTY)
     chosen = chosen[picked]
@@ -185,10 +186,14 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier:
     examples = F.broadcast(marked.where("toxic = 1").where(share(MOST_TOXIC, toxic or 0)).select("doc_id"))
     sample = docs.select("doc_id", "text").join(examples, "doc_id", "left_semi").withColumn("toxic", F.lit(1)) \
         .unionByName(docs.select("doc_id", "text").where(share(MOST_UNLABELLED, size)).withColumn("toxic", F.lit(0)))
-    rows = sample.select("toxic", "text").mapInArrow(_examples, "toxic int, features binary").collect()
-    sets = [[np.frombuffer(r["features"], np.uint32) for r in rows if r["toxic"] == k] for k in (1, 0)]
+    rows = sample.select("toxic", "text").mapInArrow(_examples, "toxic int, features binary").toArrow()
+    sets = [[np.frombuffer(x.as_buffer(), np.uint32) for x in rows.filter(pc.field("toxic") == k).column("features")] for k in (1, 0)]
+    del rows
     prior = (toxic or 0) / max(1, total)
-    return fit(*sets, min(max(prior, 1e-4), 1 - 1e-4))
+    classifier = fit(*sets, min(max(prior, 1e-4), 1 - 1e-4))
+    del sets
+    release_memory()
+    return classifier
 
 
 def _score(classifier: Classifier):
