@@ -99,6 +99,37 @@ def test_graph_operators_equal_dense_algebra(spark):
     assert np.abs(got - expect).max() < 1e-9
 
 
+@pytest.mark.parametrize("deconvolved", [False, True])
+@pytest.mark.parametrize("laplacian, metric", [(False, "cosine"), (True, "euclidean"), (True, "cosine")])
+def test_network_neighbors_equal_dense_algebra(spark, deconvolved, laplacian, metric):
+    rng = np.random.default_rng(8)
+    rows = list(FIVE) + [(f"r{i}", list(rng.choice(list("abcdefg"), rng.integers(1, 4), replace=False)))
+                         for i in range(20)] + [("s1", ["z"])]
+    x = dense_graph(rows)
+    if deconvolved:
+        lam, q = np.linalg.eigh(x)
+        kept = np.abs(1 + lam) > 1e-9 * np.abs(lam).max()
+        x = q[:, kept] * (lam[kept] / (1 + lam[kept])) @ q[:, kept].T
+        np.fill_diagonal(x, 0)
+    if laplacian:
+        degree = np.where(x > 1e-9, x, 0).sum(1)
+        degree[degree == 0] = np.inf
+        x = np.diag(1.0 * np.isfinite(degree)) - x / np.sqrt(np.outer(degree, degree))
+    ids = [i for i, _ in rows]
+    if metric == "cosine":
+        norms = np.linalg.norm(x, axis=1)
+        ids = [i for i, norm in zip(ids, norms) if norm > 1e-9]
+        x = x[norms > 1e-9] / norms[norms > 1e-9, None]
+        distances = 1 - x @ x.T
+    else:
+        distances = np.linalg.norm(x[:, None] - x[None], axis=2)
+    found = {(r.qid, r.rank): r.distance
+             for r in graph.network_neighbors(baskets(spark, rows), laplacian, metric, 6, 7, deconvolved).collect()}
+    assert {i for i, _ in found} == set(ids)
+    for i, row in zip(ids, np.sort(distances, axis=1)):
+        assert np.allclose([found[i, k] for k in range(1, 7)], row[:6], atol=1e-6)
+
+
 def test_silencing_worked_example(spark):
     w = {(r.src, r.dst): r.weight for r in graph.silence(baskets(spark)).collect()}
     assert abs(w[("1", "2")] - 0.416667) < 1e-6 and abs(w[("3", "1")] - 0.333333) < 1e-6
