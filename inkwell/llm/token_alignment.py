@@ -14,7 +14,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ BATCH_BYTES = 1 << 19
 MOST_UNITS = 200_000
 # Units handed to the tokenizers at a time, whose results take far more memory than the ids.
 LEARNT_UNITS = 4096
+# Units that make up one text for the tokenizers, which take longer over many short texts.
+JOINED_UNITS = 64
 # Pairs that make up at least one in so many of the corpus's pairs are broadcast, so there are no more than that.
 COMMON_PAIRS = 1 << 18
 # Neither tokenizer joins a space to what stands before it, unless that is white space too.
@@ -68,8 +70,8 @@ class Tokens:
         self.second_bytes = [bytes([int(name[3:5], 16)]) if self.second.is_byte(i) else name.replace("▁", " ").encode()
                              for i, name in enumerate(names)]
         self.space = [self.second.piece_to_id("▁")]
-        self.first_sizes = np.array(list(map(len, self.first_bytes)))
-        self.second_sizes = np.array(list(map(len, self.second_bytes)))
+        self.sizes = [np.array(list(map(len, own))) for own in (self.first_bytes, self.second_bytes)]
+        self.written = np.array(list(map(str, range(max(map(len, self.sizes))))), "S8")
         self.forget()
 
     def forget(self) -> None:
@@ -78,19 +80,31 @@ class Tokens:
         self.ids = [np.empty(0, np.int32), np.empty(0, np.int32)]
         self.starts = [np.zeros(1, np.int64), np.zeros(1, np.int64)]
 
-    def learn(self, units: list[str]) -> None:
-        first = [e.ids for e in self.first.encode_batch_fast(units, add_special_tokens=False)]
+    def learn(self, units: list[str], joined: int = JOINED_UNITS) -> None:
+        """Tokenize new units, ``joined`` of them as one text; only the last of these may end in white space.
+
+        Units that the tokenizers do not reproduce are tried one by one, then remembered without tokens.
+        """
+        texts = ["".join(units[at:at + joined]) for at in range(0, len(units), joined)]
+        first = [e.ids for e in self.first.encode_batch_fast(texts, add_special_tokens=False)]
         # The second tokenizer puts a space before every text by itself.
-        second = [ids or self.space for ids in self.second.encode([u[1:] for u in units], num_threads=1)]
-        self.units.update(zip(units, range(len(self.units), len(self.units) + len(units))))
-        faithful = [b"".join([self.first_bytes[i] for i in a]) == b"".join([self.second_bytes[i] for i in b]) == u.encode()
-                    for u, a, b in zip(units, first, second)]
-        self.faithful = np.concatenate([self.faithful, faithful])
-        for kind, new in enumerate((first, second)):
-            starts = self.starts[kind][-1] + np.cumsum(list(map(len, new)))
-            self.ids[kind] = np.concatenate([self.ids[kind], np.fromiter(
-                chain.from_iterable(new), np.int32, int(starts[-1] - self.starts[kind][-1]))])
+        second = [ids or self.space for ids in self.second.encode([text[1:] for text in texts], num_threads=1)]
+        faithful = [b"".join(map(self.first_bytes.__getitem__, a)) == b"".join(map(self.second_bytes.__getitem__, b)) == text.encode()
+                    for text, a, b in zip(texts, first, second)]
+        of_unit = np.repeat(faithful, joined)[:len(units)]
+        if joined > 1:
+            others = list(compress(units, ~of_unit))
+            units, of_unit = list(compress(units, of_unit)), of_unit[of_unit]
+        ends = np.cumsum([len(unit.encode()) if known else 0 for unit, known in zip(units, of_unit)], dtype=np.int64)
+        for kind, found in enumerate((first, second)):
+            ids = np.fromiter(chain.from_iterable(compress(found, faithful)), np.int32)
+            starts = len(self.ids[kind]) + np.searchsorted(np.cumsum(self.sizes[kind][ids]), ends, "right")
+            self.ids[kind] = np.concatenate([self.ids[kind], ids])
             self.starts[kind] = np.append(self.starts[kind], starts)
+        self.faithful = np.concatenate([self.faithful, of_unit])
+        self.units.update(zip(units, range(len(self.units), len(self.units) + len(units))))
+        if joined > 1 and others:
+            self.learn(others, 1)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The units of all texts, as numbers, and how many each text has.
@@ -100,11 +114,15 @@ class Tokens:
         if len(self.units) > MOST_UNITS:
             self.forget()
         parts = [_UNIT.split(" " + text) if text else [] for text in texts]
-        unknown = list({unit: None for own in parts for unit in own if unit not in self.units})
-        for at in range(0, len(unknown), LEARNT_UNITS):
-            self.learn(unknown[at:at + LEARNT_UNITS])
+        unknown = [unit for unit in dict.fromkeys(chain.from_iterable(parts)) if unit not in self.units]
+        # White space at the end of a text could merge with the space that starts another unit.
+        closed = [not unit[-1].isspace() for unit in unknown]
+        for own, joined in ((list(compress(unknown, closed)), JOINED_UNITS),
+                            ([unit for unit, joins in zip(unknown, closed) if not joins], 1)):
+            for at in range(0, len(own), LEARNT_UNITS):
+                self.learn(own[at:at + LEARNT_UNITS], joined)
         counts = np.array(list(map(len, parts)), np.int64)
-        units = np.fromiter((self.units[unit] for own in parts for unit in own), np.int64, int(counts.sum()))
+        units = np.fromiter(map(self.units.__getitem__, chain.from_iterable(parts)), np.int64, int(counts.sum()))
         owner = np.repeat(np.arange(len(texts)), counts)
         lost = np.bincount(owner, ~self.faithful[units], len(texts)) > 0
         return units[~lost[owner]], np.where(lost, 0, counts)
@@ -141,11 +159,8 @@ def merge(ends_a: np.ndarray, ends_b: np.ndarray, a: np.ndarray, b: np.ndarray,
     return tuple(map(np.concatenate, (links_a, links_b, cuts_a, cuts_b)))
 
 
-_DIGITS = 10
-
-
-def _written(ids: list[np.ndarray], last: list[np.ndarray], bounds: list[np.ndarray]) -> list[bytes]:
-    """Each text's groups as ``a1,a2|b1;a3|b2,b3``."""
+def _written(numbers: np.ndarray, ids: list[np.ndarray], last: list[np.ndarray], bounds: list[np.ndarray]) -> list[bytes]:
+    """Each text's groups as ``a1,a2|b1;a3|b2,b3``; ``numbers`` are all ids in decimals, padded to 8 bytes."""
     groups = [np.cumsum(mark) - mark for mark in last]
     ends = [np.flatnonzero(mark) + 1 for mark in last]
     starts_b = np.concatenate([[0], ends[1]])
@@ -155,14 +170,11 @@ def _written(ids: list[np.ndarray], last: list[np.ndarray], bounds: list[np.ndar
         at = np.arange(len(ids[kind])) + others[groups[kind]] if len(ids[kind]) else np.empty(0, np.int64)
         values[at] = ids[kind]
         after[at] = np.where(last[kind], mark[0], ord(","))
-    width = len(str(values.max(initial=0)))
-    digits = np.zeros((size, width + 1), np.uint8)
-    for k in range(width):
-        digits[:, k] = np.where((values >= 10 ** (width - 1 - k)) | (k == width - 1), values // 10 ** (width - 1 - k) % 10 + 48, 0)
-    digits[:, width] = after
-    shown = digits != 0
+    characters = numbers[values].view(np.uint8).reshape(size, 8)
+    characters[:, 7] = after
+    shown = characters != 0
     offsets = np.concatenate([[0], np.cumsum(shown.sum(1))])[bounds[0] + bounds[1]].tolist()
-    text = digits[shown].tobytes()
+    text = characters[shown].tobytes()
     return [text[low:max(low, high - 1)] for low, high in zip(offsets[:-1], offsets[1:])]
 
 
@@ -188,24 +200,25 @@ def _align(byte_level: str, pieces: bytes):
             start = np.diff(turn, prepend=-1) != 0
             start[edges[:-1][counts > 0]] = True
             start = np.flatnonzero(start)
-            ends = [np.cumsum(sizes[own]) for sizes, own in zip((known.first_sizes, known.second_sizes), ids)]
+            ends = [np.cumsum(sizes[own]) for sizes, own in zip(known.sizes, ids)]
             links_a, links_b, cuts_a, cuts_b = merge(
                 *ends, begins[0][start], begins[1][start], np.append(begins[0][start[1:]], len(ids[0]))[:len(start)])
             last = [np.zeros(len(own), bool) for own in ids]
             last[0][cuts_a], last[1][cuts_b] = True, True
             rows = np.arange(batch.num_rows)
             owner = np.repeat(rows, np.diff(bounds[0]))[links_a]
-            pair = (ids[0][links_a].astype(np.int64) << 32) + ids[1][links_b]
-            order = np.lexsort((pair, owner))
-            pair, of = pair[order], owner[order]
-            first = np.flatnonzero((np.diff(pair, prepend=-1) != 0) | (np.diff(of, prepend=-1) != 0))
-            lists = pa.StructArray.from_arrays([pa.array((pair[first] >> 32).astype(np.int32)), pa.array(pair[first].astype(np.int32)),
-                                                pa.array(np.diff(first, append=len(pair)).astype(np.int32))], fields=list(_LINK))
+            # One number for document and pair sorts much faster than two.
+            width_a, width_b = map(len, known.sizes)
+            keys = np.sort((owner * width_a + ids[0][links_a]) * width_b + ids[1][links_b])
+            first = np.flatnonzero(np.diff(keys, prepend=-1))
+            of, pair = np.divmod(keys[first], width_a * width_b)
+            lists = pa.StructArray.from_arrays([pa.array((pair // width_b).astype(np.int32)), pa.array((pair % width_b).astype(np.int32)),
+                                                pa.array(np.diff(first, append=len(keys)).astype(np.int32))], fields=list(_LINK))
             groups = np.bincount(np.repeat(rows, np.diff(bounds[0])), last[0], len(rows)).astype(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(np.diff(bound)) for bound in bounds), pa.array(groups),
-                 pa.array(np.bincount(owner, minlength=len(rows))), pa.array(_written(ids, last, bounds), pa.binary()).cast(pa.string()),
-                 pa.ListArray.from_arrays(pa.array(np.searchsorted(of[first], np.arange(len(rows) + 1)).astype(np.int32)), lists)],
+                 pa.array(np.bincount(owner, minlength=len(rows))), pa.array(_written(known.written, ids, last, bounds), pa.binary()).cast(pa.string()),
+                 pa.ListArray.from_arrays(pa.array(np.searchsorted(of, np.arange(len(rows) + 1)).astype(np.int32)), lists)],
                 ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "links"])
     return run
 
