@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from inkwell.functions.text import best_substring_distance
+from inkwell.functions.text import best_substring_distance, best_substring_distances, search_relevance
 from inkwell.operators import embed, graph, neighbors, personalize
 from inkwell.operators.indexing import dense_index
 from inkwell.sources import sinks
@@ -42,6 +42,17 @@ def test_substring_distance_matches_brute_force():
         assert best_substring_distance(p, t) == min(levenshtein(p, s) for s in subs)
 
 
+def test_distances_of_many_texts_equal_those_of_each(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choice("abcé😀 ") for _ in range(rng.randint(0, 90))) for _ in range(1500)]
+    for size in (0, 1, 7, 63, 64, 65):
+        p = "".join(rng.choice("abcé😀 ") for _ in range(size))
+        assert list(best_substring_distances(p, texts)) == [best_substring_distance(p, t) for t in texts]
+    rows = [("Straße", "die STRASSE"), ("", "x"), ("ab", ""), (None, "x"), ("x", None), ("abc", "xxabxx")]
+    df = spark.createDataFrame(rows, "q string, s string").coalesce(1)
+    assert [r[0] for r in df.select(search_relevance(F.col("q"), F.col("s"))).collect()] == [0, 1, 1, None, None, 1 / 3]
+
+
 def test_tfidf_worked_example(spark):
     rows = {(r.manga_id, r.tag): r.value for r in embed.tfidf(baskets(spark)).collect()}
     assert abs(rows[("1", "a")] - 0.707107) < 1e-6
@@ -99,6 +110,25 @@ def test_graph_operators_equal_dense_algebra(spark):
     assert np.abs(got - expect).max() < 1e-9
 
 
+@pytest.mark.parametrize("k", [None, 1, 9, 14, 20, 500])
+def test_pseudo_inverse_deconvolution_equals_dense_algebra(spark, k):
+    rng = np.random.default_rng(6)
+    rows = list(FIVE) + [(f"r{i}", list(rng.choice(list("abcdefg"), rng.integers(1, 5), replace=False)))
+                         for i in range(25)] + [("s1", ["e"]), ("s2", ["e"]), ("t1", ["y", "z"])]
+    a = dense_graph(rows)
+    lam, q = np.linalg.eigh(np.eye(len(a)) + a)
+    cut = np.inf if k is None or k > len(a) else np.sort(np.abs(lam))[k - 1] + 1e-7
+    used = (np.abs(lam) > 1e-7) & (np.abs(lam) <= cut)
+    expect = a @ (q[:, used] / lam[used]) @ q[:, used].T
+    np.fill_diagonal(expect, 0)
+    expect = np.where(expect > 1e-9, expect, 0)
+    got = np.zeros_like(a)
+    pos = {r[0]: i for i, r in enumerate(rows)}
+    for r in graph.deconvolve_pseudo_inverse(baskets(spark, rows), k, block_rows=6).collect():
+        got[pos[r.src], pos[r.dst]] = r.weight
+    assert np.abs(got - expect / (expect.max() or 1)).max() < 1e-8
+
+
 @pytest.mark.parametrize("deconvolved", [False, True])
 @pytest.mark.parametrize("laplacian, metric", [(False, "cosine"), (True, "euclidean"), (True, "cosine")])
 def test_network_neighbors_equal_dense_algebra(spark, deconvolved, laplacian, metric):
