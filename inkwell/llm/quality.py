@@ -140,6 +140,26 @@ def site_quality(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, np.ndarra
         "doc_id", "evidence", "host_quality", "path_quality", (1 / (1 + F.exp(-total))).alias("quality"))
 
 
+def page_texts(pages: DataFrame) -> DataFrame:
+    """Each page's visible text with its site: ``page_id``, ``text``, ``host`` and ``path``.
+
+    Scripts, styles, comments and tags give way to spaces; an unclosed one reaches to
+    the end.  ``path`` is the first folder of the URL's path, empty for pages at the
+    top.  A null or unreadable URL has neither host nor path; null html has no text.
+    """
+    hidden = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[a-z/!?][^>]*(?:>|\z)"
+    part = lambda name: F.try_parse_url(F.col("url"), F.lit(name))
+    return pages.select("page_id", F.regexp_replace("html", hidden, " ").alias("text"),
+                        F.lower(part("HOST")).alias("host"), F.regexp_extract(part("PATH"), "^/([^/]+)/", 1).alias("path"))
+
+
+def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of all web pages from their text, host and first folder; learnt from the labelled documents."""
+    model = train(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+    sites = page_texts(table(spark, data_dir, "pages")).withColumnRenamed("page_id", "doc_id")
+    return site_quality(sites, model).withColumnRenamed("doc_id", "page_id").withColumn("kept", F.col("quality") >= 0.5)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of all documents; a document's host is its source, and the languages are paths there."""
     docs = table(spark, data_dir, "documents")

@@ -4,6 +4,7 @@ import collections
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -12,7 +13,7 @@ from inkwell.llm import repeats, toxicity
 from inkwell.llm.components import components
 from inkwell.llm.decontamination import benchmark_matches, edit_distance
 from inkwell.llm.licences import PHRASES, licence_notices
-from inkwell.llm.quality import site_quality, train as train_quality
+from inkwell.llm.quality import page_quality, page_texts, site_quality, train as train_quality
 from inkwell.llm.toxicity import toxicity_scores, train
 from inkwell.llm.words import word_hashes
 
@@ -223,3 +224,38 @@ def test_site_quality_shrinks_small_sites(spark):
     assert found[1].quality > found[210].quality > found[0].quality > found[201].quality
     assert found[201].host_quality < found[400].host_quality < found[1].host_quality
     assert site_quality(docs.limit(0), train_quality(docs, labels)).count() == 0
+
+
+def test_page_hosts_move_toward_the_mean_by_their_size(spark, tmp_path):
+    good, junk = "Plain words make a good text. " * 5, "### $$$ %%% " * 5
+    spark.createDataFrame([(i, (good, junk)[i % 2]) for i in range(200)], "doc_id long, text string") \
+        .write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1 - i % 2) for i in range(200)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    sites = [("big", 60, 10), ("poor", 40, 2), ("small", 2, 1), ("one", 1, 7)]  # pages, and every how manieth is junk
+    pages = [(f"http://{host}.example/{'ab'[i % 2]}/{i}", f"<p>{junk if i % every == 0 else good}</p>")
+             for host, n, every in sites for i in range(n)] + [(None, None), ("no url", "")]
+    spark.createDataFrame([(i, *page) for i, page in enumerate(pages)], "page_id long, url string, html string") \
+        .write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: r for r in page_quality(spark, str(tmp_path)).collect()}
+    assert len(found) == len(pages)
+    hosts = {}
+    for i, (url, _) in enumerate(pages):
+        hosts.setdefault(url.split("/")[2] if url and "//" in url else None, []).append(found[i])
+    overall = np.mean([r.evidence for r in found.values()])
+    groups = [np.array([r.evidence for r in rows]) for rows in hosts.values() if len(rows) > 1]
+    total = sum(map(len, groups))
+    inner = sum(len(g) * g.var() for g in groups) / total
+    between = sum(len(g) * (g.mean() - overall) ** 2 - g.var() for g in groups) / total
+    weight = min(1e6, max(1e-3, inner / max(between, 1e-9)))
+    for rows in hosts.values():
+        expected = (sum(r.evidence for r in rows) + weight * overall) / (len(rows) + weight)
+        assert all(abs(r.host_quality - expected) < 1e-9 for r in rows)
+
+
+def test_page_texts_leave_out_markup(spark):
+    rows = [(1, "http://A.example/en/7?x=1", "<!DOCTYPE html><script>var t='</p>';</script>a &lt; b <!-- <p>c</p> -->d<br/>e 1 < 2"),
+            (2, "https://b.example/top", "x<style>p{}"), (3, None, None), (4, "http://[", "y<!-- z"), (5, "", "<scripted>w</scripted>")]
+    found = [(r.text and r.text.split(), r.host, r.path) for r in
+             page_texts(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()]
+    assert found == [("a &lt; b d e 1 < 2".split(), "a.example", "en"), (["x"], "b.example", ""), (None, None, None),
+                     (["y"], None, None), (["w"], None, "")]
