@@ -38,6 +38,22 @@ def test_library_stream_survives_restart(spark, sf_small, tmp_path):
     assert rows_of_spark(read_library(spark, out)) == rows_of_spark(expected)
 
 
+def as_folders(src, dst, name):
+    """The table ``name`` as a folder of files, as Spark writes it."""
+    folder = dst / f"{name}.parquet"
+    folder.mkdir()
+    split_files(os.path.join(src, f"{name}.parquet"), str(folder), "part", 3)
+    return str(dst)
+
+
+def test_feed_stream_reads_tables_in_folders(spark, sf_small, tmp_path):
+    source = as_folders(sf_small, tmp_path, "manga_updates")
+    expected = personalize.feed_snapshots(load(spark, sf_small, "manga_updates"))
+    q = start_feed_stream(stream_table(spark, source, "manga_updates"), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    q.awaitTermination()
+    assert rows_of_spark(read_snapshots(spark, str(tmp_path / "out"))) == rows_of_spark(expected)
+
+
 def at(day, minute=0):
     return datetime(2026, 11, day, 12, minute)
 
