@@ -54,6 +54,14 @@ def test_feed_stream_reads_tables_in_folders(spark, sf_small, tmp_path):
     assert rows_of_spark(read_snapshots(spark, str(tmp_path / "out"))) == rows_of_spark(expected)
 
 
+def test_library_stream_reads_tables_in_folders(spark, sf_small, tmp_path):
+    source = as_folders(sf_small, tmp_path, "library_edits")
+    q = start_library_stream(stream_table(spark, source, "library_edits"), str(tmp_path / "out"), str(tmp_path / "ckpt"), buckets=3)
+    q.awaitTermination()
+    expected = personalize.library_state(load(spark, sf_small, "library_edits"))
+    assert rows_of_spark(read_library(spark, str(tmp_path / "out"))) == rows_of_spark(expected)
+
+
 def at(day, minute=0):
     return datetime(2026, 11, day, 12, minute)
 
