@@ -195,6 +195,31 @@ def test_knn_is_exact_and_independent_of_blocks(spark):
             assert [got[(i, k + 1)] for k in range(4)] == order
 
 
+def test_search_keeps_one_list_for_each_query(spark):
+    draw = np.random.default_rng(8)
+    rows = neighbors.prepare(spark.createDataFrame([(i, p) for i, p in enumerate(draw.standard_normal((2500, 3)).tolist())],
+                                                   "id long, emb array<double>"), "id", "emb", "cosine")
+    assert neighbors.block_topk(rows, rows, 4).count() == 4 * 2500
+
+
+@pytest.mark.parametrize("metric", ["cosine", "euclidean", "inner"])
+def test_nearest_rows_of_many_tiles(spark, metric):
+    draw = np.random.default_rng(9)
+    points = draw.integers(-3, 4, (6000, 3)).astype(float)
+    points = points[np.abs(points).sum(1) > 0]
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    measure = {"cosine": lambda i: 1 - unit @ unit[i], "inner": lambda i: -(points @ points[i]),
+               "euclidean": lambda i: np.linalg.norm(points - points[i], axis=1)}[metric]
+    rows = spark.createDataFrame([(f"{i:05d}", p) for i, p in enumerate(points.tolist())], "id string, emb array<double>")
+    found = {}
+    for r in neighbors.knn(rows.where("id < '00300'"), 30, metric, False, corpus=rows).collect():
+        found.setdefault(int(r.qid), {})[r["rank"]] = int(r.rid)
+    for i in range(300):
+        distances = np.round(measure(i), 9)
+        distances[i] = np.inf
+        assert [found[i][rank] for rank in range(1, 31)] == np.lexsort((np.arange(len(points)), distances))[:30].tolist()
+
+
 def test_knn_approx_recall(spark):
     rng = np.random.default_rng(2)
     pts = rng.standard_normal((400, 8))
