@@ -1,11 +1,12 @@
 """Tag vectors, communities, approximate search, published outputs and resumed streams."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from inkwell.operators import neighbors
 from inkwell.operators.rulegraph import modularity_communities
 from inkwell.operators.word2vec import train_cbow
-from inkwell.plans import catalog, evaluate, personalize
+from inkwell.plans import catalog, embeddings, evaluate, personalize
 from inkwell.session import current_output
 from tests.compare import rows_of_spark
 
@@ -41,6 +42,21 @@ def test_small_corpus_is_not_copied_for_query_blocks(spark):
     assert rows_of_spark(small) == rows_of_spark(neighbors.knn(queries, 2, corpus=corpus))
 
 
+def test_labels_search_neighbours_once(spark):
+    searched = spark.sparkContext.accumulator(0)
+
+    def search(frames):
+        for frame in frames:
+            searched.add(len(frame))
+            yield frame
+
+    lists = spark.createDataFrame([("a", "a"), ("a", "b"), ("b", "b"), ("c", "c")], "id string, rec_id string")
+    baskets = spark.createDataFrame([("a", ["x", "y"]), ("b", ["x", "y", "z"]), ("c", ["x"])], "manga_id string, tags array<string>")
+    found = embeddings._secondary(baskets, lists.mapInPandas(search, lists.schema), F.lit("x"), 1)
+    assert {r.manga_id: r.secondary for r in found.collect()} == {"a": "y", "b": "y", "c": None}
+    assert searched.value == 4
+
+
 def test_search_by_given_tags(spark, sf_small):
     tags = catalog.tag_counts(spark, sf_small).orderBy("n").first().tag_name
     found = evaluate.lsi_query(spark, sf_small, 3, [[tags], ["no such tag"]]).collect()
