@@ -292,3 +292,21 @@ def test_per_key_documents_round_trip(spark, tmp_path):
     for f in files:
         with gzip.open(f, "rt") as fh:
             json.loads(fh.read())
+
+
+def test_minhash_pairs_of_many_equal_sets(spark):
+    draw = np.random.default_rng(5)
+    kinds = [frozenset(draw.choice(list("abcdefgh"), draw.integers(1, 6), replace=False).tolist()) for _ in range(12)]
+    # More ids share the first set than are compared as one row.
+    sets = {f"m{i:03}": kinds[0] if i < 300 else kinds[i % 12] for i in range(360)}
+    baskets = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "manga_id string, tags array<string>")
+    pairs = neighbors.minhash_pairs(baskets, 0.5)
+    rows = pairs.collect()
+    found = {(r.src, r.dst): r.distance for r in rows}
+    true = {(a, b): 1 - len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in sets for b in sets if a < b}
+    near = {pair for pair, distance in true.items() if distance <= 0.5}
+    assert len(found) == len(rows) and set(found) <= near and len(found) >= 0.9 * len(near)
+    assert {pair for pair in near if true[pair] == 0} <= set(found)
+    assert all(abs(distance - true[pair]) < 1e-9 for pair, distance in found.items())
+    # Tables of any size are joined without a copy on the driver.
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
