@@ -11,7 +11,7 @@ from inkwell.operators.neighbors import nearest_unseen
 from inkwell.plans import inputs
 from inkwell.plans.current_records_sql import CURRENT_MANGA, LANGUAGE_RANK, PREFERRED_TITLES, with_ctes
 from inkwell.plans.personalize import LIBRARY_CTE
-from inkwell.session import publish, work_dir
+from inkwell.session import publish, settled, work_dir
 from inkwell.sources import sinks
 from inkwell.sources.entities import load
 
@@ -43,19 +43,36 @@ def recommend_user_manga(spark: SparkSession, data_dir: str, k: int = 20) -> Dat
     return spark.read.parquet(f"{out}/recommendations")
 
 
+def newer_chapters(library: DataFrame, chapters: DataFrame) -> DataFrame:
+    """``(user_id, manga_id, new_chapters, last_update)`` of library entries with chapters later than ``added``.
+
+    ``chapters`` has ``manga_id`` and the time ``at`` of each chapter's latest update.
+    Entries and chapters of all items are sorted together, latest first; an entry's
+    chapters are those before it.  An item that very many readers keep is spread
+    over several parts of this order, and each part needs only the sums of the others.
+    """
+    times = chapters.where("at IS NOT NULL").groupBy("manga_id", "at").agg(F.count(F.lit(1)).alias("n"))
+    events = library.select("manga_id", F.col("added").alias("at"), F.lit(0).cast("long").alias("n"), "user_id").unionByName(
+        times, allowMissingColumns=True).where("manga_id IS NOT NULL")
+    order = [F.desc("at"), F.col("n") > 0]
+    dealt = settled(events.repartitionByRange("manga_id", *order, "user_id").withColumn("part", F.spark_partition_id()), "digest-events")
+    item = Window.partitionBy("manga_id")
+    earlier = item.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = dealt.groupBy("manga_id", "part").agg(F.sum("n").alias("n"), F.max(F.when(F.col("n") > 0, F.col("at"))).alias("last")).select(
+        "manga_id", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), F.max("last").over(item).alias("last_update"))
+    here = F.sum("n").over(Window.partitionBy("manga_id", "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    entries = dealt.withColumn("here", here).where("n = 0").join(sums, ["manga_id", "part"])
+    return entries.select("user_id", "manga_id", (F.col("here") + F.col("before")).alias("new_chapters"), "last_update").where("new_chapters > 0")
+
+
 def library_release_digest(spark: SparkSession, data_dir: str, lang: str = "en") -> DataFrame:
     """For every user, the library's items with chapters newer than their place in it.
 
-    A chapter is new if its latest update is, so each item needs one list of its
-    chapters' latest updates, and no library entry meets single updates.
+    A chapter is new if its latest update is.
     """
     updates = first_delivery(load(spark, data_dir, "manga_updates"), "update_id", UPDATE_ORDER)
-    chapters = (updates.where(F.col("translated_language") == lang).groupBy("manga_id", "chapter_id").agg(F.max("updated_at").alias("at"))
-                .groupBy("manga_id").agg(F.collect_list("at").alias("updates")))
-    library = personalize.library_state(load(spark, data_dir, "library_edits"))
-    news = (library.join(chapters, "manga_id").withColumn("updates", F.filter("updates", lambda at: at > F.col("added")))
-            .where("size(updates) > 0").select("user_id", "manga_id", F.size("updates").cast("long").alias("new_chapters"),
-                                               F.array_max("updates").alias("last_update")))
+    chapters = updates.where(F.col("translated_language") == lang).groupBy("manga_id", "chapter_id").agg(F.max("updated_at").alias("at"))
+    news = newer_chapters(personalize.library_state(load(spark, data_dir, "library_edits")), chapters)
     place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("last_update"), "manga_id"))
     names = inputs.titles(spark, data_dir).select("manga_id", "name")
     return news.withColumn("position", place).join(names, "manga_id", "left").select(
