@@ -54,14 +54,14 @@ def store_chapters(spark: SparkSession, raw: DataFrame) -> DataFrame:
     run never duplicates rows.
     """
     out = work_dir(spark, "chapters")
-    table = normalize.normalize_chapters(raw)
+    sinks.write_table(normalize.normalize_chapters(raw), f"{out}/chapter")
+    table = spark.read.parquet(f"{out}/chapter")
     bad = normalize.bad_entities(raw).select("id", "reason")
     no_item = table.where(F.col("manga_id").isNull()).select(
         "id", F.lit("no manga relationship").alias("reason"))
     sinks.write_table(bad.unionByName(no_item), f"{out}/quarantine")
-    sinks.write_table(table, f"{out}/chapter")
     publish(spark, "chapters", out)
-    return spark.read.parquet(f"{out}/chapter")
+    return table
 
 
 def store_groups(spark: SparkSession, raw: DataFrame) -> DataFrame:
@@ -237,7 +237,7 @@ def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "catalog")
     items, groups = inputs.items(spark, data_dir).persist(), inputs.groups(spark, data_dir).persist()
     titles = ops.preferred_titles(items)
-    stats = ops.group_item_stats(groups, inputs.chapters(spark, data_dir), titles)
+    stats = ops.group_item_stats(groups, inputs.releases(spark, data_dir), titles)
     sinks.write_table(stats, f"{out}/group_manga", json_copy=True)
     stats = spark.read.parquet(f"{out}/group_manga")
     sinks.write_table(ops.group_summary(stats), f"{out}/group_summary", json_copy=True)

@@ -44,7 +44,7 @@ def count_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of chapters, pages, tags per item and items per tag."""
     items = inputs.items(spark, data_dir)
     t = cat.preferred_titles(items)
-    st = cat.group_item_stats(inputs.groups(spark, data_dir), inputs.chapters(spark, data_dir), t)
+    st = cat.group_item_stats(inputs.groups(spark, data_dir), inputs.releases(spark, data_dir), t)
     info = cat.item_info(items, st, t)
     return ops.count_histograms(info, cat.item_baskets(items), cat.tag_counts(items))
 
@@ -183,7 +183,7 @@ def completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of missing names, descriptions, tags; blank names; tags with links."""
     items = inputs.items(spark, data_dir)
     t = cat.preferred_titles(items)
-    st = cat.group_item_stats(inputs.groups(spark, data_dir), inputs.chapters(spark, data_dir), t)
+    st = cat.group_item_stats(inputs.groups(spark, data_dir), inputs.releases(spark, data_dir), t)
     return ops.completeness_audit(cat.item_info(items, st, t), items)
 
 

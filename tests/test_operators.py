@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from inkwell.functions.text import best_substring_distance, best_substring_distances, search_relevance
 from inkwell.operators import embed, graph, neighbors, personalize
+from inkwell.operators.dedupe import latest_per_id
 from inkwell.operators.indexing import dense_index
 from inkwell.sources import sinks
 
@@ -310,3 +311,10 @@ def test_minhash_pairs_of_many_equal_sets(spark):
     assert all(abs(distance - true[pair]) < 1e-9 for pair, distance in found.items())
     # Tables of any size are joined without a copy on the driver.
     assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_latest_per_id_keeps_only_what_is_asked_for(spark):
+    rows = [("a", 1, "2024-01-01T00:00:00+00:00", "old"), ("a", 2, "2024-01-01T00:00:00+00:00", "new"), ("b", None, None, "only")]
+    raw = spark.createDataFrame(rows, "id string, version long, updated string, title string")
+    kept = latest_per_id(raw, "id", "version", "updated", [F.upper("title").alias("title")])
+    assert sorted(map(tuple, kept.collect())) == [("a", "NEW"), ("b", "ONLY")]
