@@ -5,6 +5,7 @@ import gzip
 import json
 import os
 import random
+import resource
 
 import numpy as np
 import pytest
@@ -318,3 +319,16 @@ def test_latest_per_id_keeps_only_what_is_asked_for(spark):
     raw = spark.createDataFrame(rows, "id string, version long, updated string, title string")
     kept = latest_per_id(raw, "id", "version", "updated", [F.upper("title").alias("title")])
     assert sorted(map(tuple, kept.collect())) == [("a", "NEW"), ("b", "ONLY")]
+
+
+def test_documents_are_written_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    # Python workers are shared only under equal variables, so these have held nothing before.
+    monkeypatch.setitem(spark.sparkContext.environment, "INKWELL_WORKERS", "fresh")
+    used = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_maxrss // 1024
+    docs = spark.range(0, 240, 1, 1).select(F.concat(F.lit("k"), "id").alias("key"), F.repeat(F.lit("x"), 2_000_000).alias("document"))
+    sinks.write_per_key(docs, str(tmp_path / "long"), "key")
+    assert len(list((tmp_path / "long").glob("*.json.gz"))) == 240
+    # Megabytes that any worker has needed; the documents have 480.
+    frames = spark.range(0, 64, 1, 16).mapInPandas(lambda found: (f.assign(id=used()) for f in found), "id long")
+    assert max(r.id for r in frames.collect()) < 250
+    assert max(spark.sparkContext.parallelize(range(64), 16).map(lambda _: used()).collect()) < 250
