@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.operators.indexing import index_by_frequency
+from inkwell.session import settled
 
 
 def interaction_ratings(chapters: DataFrame, scale: str = "log") -> DataFrame:
@@ -75,6 +76,8 @@ def recommend_for_groups(model: ALSModel, index: DataFrame, names: DataFrame, k:
         flat = flat.join(train.select("user", "item"), ["user", "item"], "left_anti")
     w = Window.partitionBy("group_id").orderBy(F.col("rating").desc(), F.col("manga_id"))
     top = flat.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    # Read twice below; written first, they are derived from the chapters only once.
+    names = settled(names.select("group_id", "group_name", "manga_id", "manga_name"), "group-item-names")
     gn = names.select("group_id", "group_name").distinct()
     mn = names.select("manga_id", "manga_name").distinct()
     return (top.join(gn, "group_id").join(mn, "manga_id")

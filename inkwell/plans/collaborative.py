@@ -15,7 +15,7 @@ from inkwell.sources import sinks
 
 def group_manga_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """ln(1 + pages) per group and item."""
-    return ops.interaction_ratings(inputs.chapters(spark, data_dir))
+    return ops.interaction_ratings(inputs.releases(spark, data_dir))
 
 
 RATINGS_CTE = """ra AS (
