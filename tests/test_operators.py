@@ -222,6 +222,31 @@ def test_nearest_rows_of_many_tiles(spark, metric):
         assert [found[i][rank] for rank in range(1, 31)] == np.lexsort((np.arange(len(points)), distances))[:30].tolist()
 
 
+@pytest.mark.parametrize("metric", ["cosine", "euclidean", "inner"])
+def test_rows_that_single_precision_cannot_tell_apart(spark, metric):
+    draw = np.random.default_rng(10)
+    points = np.array([1.0, 2.0, 2.0]) + 1e-4 * draw.standard_normal((900, 3))
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    distances = {"cosine": 1 - unit @ unit.T, "inner": -(points @ points.T),
+                 "euclidean": np.linalg.norm(points[:, None] - points, axis=2)}[metric]
+    rows = [(i, p) for i, p in enumerate(points.tolist())] + [(900, [float("nan"), 1.0, 1.0])]
+    found = {(r.qid, r["rank"]): r.distance for r in neighbors.knn(spark.createDataFrame(rows, "id long, emb array<double>"), 5, metric).collect()}
+    assert len(found) == 5 * 900
+    nearest = np.sort(distances, axis=1)[:, :5]
+    assert all(abs(found[(i, k + 1)] - nearest[i, k]) < 2e-9 for i in range(900) for k in range(5))
+
+
+def test_products_through_a_matrix(spark):
+    draw = np.random.default_rng(11)
+    points, form = draw.standard_normal((300, 4)), draw.standard_normal((4, 4))
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(points.tolist())], "id long, v array<double>")
+    found = {}
+    for r in neighbors.merge_topk(neighbors.block_topk(rows, rows, 3, "inner", form=form), 3).collect():
+        found[(r.qid, r["rank"])] = r.rid
+    order = np.argsort(-(points @ form @ points.T), axis=1)
+    assert all(found[(i, k + 1)] == order[i, k] for i in range(300) for k in range(3))
+
+
 def test_knn_approx_recall(spark):
     rng = np.random.default_rng(2)
     pts = rng.standard_normal((400, 8))
