@@ -204,6 +204,13 @@ def test_search_keeps_one_list_for_each_query(spark):
     assert neighbors.block_topk(rows, rows, 4).count() == 4 * 2500
 
 
+def test_search_shuffles_no_copy_for_each_block(spark):
+    rows = spark.createDataFrame([(i, [float(i % 7), 1.0]) for i in range(90)], "id long, v array<double>")
+    found = neighbors.block_topk(rows, rows, 3, "euclidean", block_rows=10)
+    assert "explode" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 90 * 9 * 3
+
+
 @pytest.mark.parametrize("metric", ["cosine", "euclidean", "inner"])
 def test_nearest_rows_of_many_tiles(spark, metric):
     draw = np.random.default_rng(9)
