@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkwell.functions.text import best_substring_distance, best_substring_distances, search_relevance
-from inkwell.operators import embed, graph, neighbors, personalize
+from inkwell.operators import catalog, embed, graph, neighbors, normalize, personalize
 from inkwell.operators.dedupe import latest_per_id
 from inkwell.operators.indexing import dense_index
 from inkwell.sources import sinks
+from inkwell.sources.entities import load
 
 FIVE = [("1", ["a", "b"]), ("2", ["a", "b"]), ("3", ["a", "c"]), ("4", ["b", "c", "d"]), ("5", ["d"])]
 
@@ -364,3 +365,12 @@ def test_documents_are_written_a_few_at_a_time(spark, tmp_path, monkeypatch):
     frames = spark.range(0, 64, 1, 16).mapInPandas(lambda found: (f.assign(id=used()) for f in found), "id long")
     assert max(r.id for r in frames.collect()) < 250
     assert max(spark.sparkContext.parallelize(range(64), 16).map(lambda _: used()).collect()) < 250
+
+
+def test_tag_sets_are_made_from_tag_names_alone(spark, sf_small):
+    raw = load(spark, sf_small, "manga")
+    tags = normalize.item_tags(raw)
+    assert tags.schema["tags"].dataType.simpleString() == "array<struct<attributes:struct<group:string,name:struct<en:string>>>>"
+    for group in (None, "genre"):
+        found, whole = (sorted(map(tuple, catalog.item_baskets(items, group).collect())) for items in (tags, normalize.normalize_items(raw)))
+        assert found == whole != []
